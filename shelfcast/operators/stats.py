@@ -133,10 +133,14 @@ def pairwise_correlations(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     pairs = [(a, b) for i, a in enumerate(measures) for b in measures[i + 1:]]
     cols = {m: F.col(m).cast("double") for m in measures}
     constant = {m: F.min(cols[m]) == F.max(cols[m]) for m in measures}
+    # Spark's corr divides by zero for a constant column (an error under ANSI
+    # mode), so the coefficient is built from the covariance and deviations.
     entries = [
         F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
                  F.when(constant[a] | constant[b], F.lit(None).cast("double"))
-                 .otherwise(F.corr(cols[a], cols[b])).alias("correlation"))
+                 .otherwise(F.try_divide(F.covar_samp(cols[a], cols[b]),
+                                         F.stddev_samp(cols[a]) * F.stddev_samp(cols[b])))
+                 .alias("correlation"))
         for a, b in pairs
     ]
     return (df.agg(F.array(*entries).alias("pairs"))
