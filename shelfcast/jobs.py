@@ -18,8 +18,9 @@ from shelfcast.operators.quality import duplicate_rows, orphan_items
 from shelfcast.plans import features as feat
 from shelfcast.plans import matrices as mx
 from shelfcast.plans import panel as pn
-from shelfcast.plans.export import export_matrices, stage_counts
-from shelfcast.session import fresh_path, write_table
+from shelfcast.plans.export import (MATRIX_TYPES, SCORING_TYPES, export_matrices, stage_counts,
+                                    write_matrix)
+from shelfcast.session import fresh_path, shuffle_partitions, write_bucketed, write_table
 from shelfcast.sources.ingest import rejected_daily_sales, typed_daily_sales
 from shelfcast.sources.tables import SalesTables, load_tables
 from shelfcast.sources.text import cast_columns, read_inferred_csv, write_csv
@@ -44,10 +45,16 @@ def _monthly(t: SalesTables) -> DataFrame:
     return pn.monthly_sales(t.sales, t.items, t.requests)
 
 
+def _store_by_item(df: DataFrame, name: str, config: ForecastConfig) -> DataFrame:
+    n = shuffle_partitions(df.sparkSession, config.panel_partitions)
+    return write_bucketed(df, name, "item_id", n)
+
+
 def _panel(t: SalesTables, config: ForecastConfig) -> DataFrame:
     # The grid reads the monthly aggregate three times (rows, items, shops);
-    # storing the small aggregate first keeps that to one scan of the sales.
-    return pn.build_panel(write_table(_monthly(t), "monthly_sales"), config)
+    # storing the small aggregate first, bucketed by item, keeps that to one
+    # scan of the sales and lets the whole panel build run without a shuffle.
+    return pn.build_panel(_store_by_item(_monthly(t), "monthly_sales", config), config)
 
 
 def _labelled(t: SalesTables, config: ForecastConfig) -> DataFrame:
@@ -130,13 +137,13 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_key_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month x every shop x every item of the monthly aggregate."""
-    monthly = write_table(_monthly(_tables(spark, data_dir)), "monthly_sales")
+    monthly = _store_by_item(_monthly(_tables(spark, data_dir)), "monthly_sales", DEFAULT)
     return pn.panel_key_grid(monthly, DEFAULT)
 
 
 def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap-free monthly panel, written as a table and read back."""
-    return write_table(_panel(_tables(spark, data_dir), DEFAULT), "monthly_panel")
+    """The gap-free monthly panel, written as a table bucketed by item and read back."""
+    return _store_by_item(_panel(_tables(spark, data_dir), DEFAULT), "monthly_panel", DEFAULT)
 
 
 def panel_handoff_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,8 +309,8 @@ def conventional_window_features(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25-column feature table, written and read back."""
-    return write_table(_features(_tables(spark, data_dir), DEFAULT), "feature_table")
+    """The 25-column feature table, written bucketed by item and read back."""
+    return _store_by_item(_features(_tables(spark, data_dir), DEFAULT), "feature_table", DEFAULT)
 
 
 # ---------------------------------------------------------------- matrices
@@ -321,20 +328,24 @@ def target_mean_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training matrix (month, 27 predictors, label), written as a header-row file."""
-    t = _tables(spark, data_dir)
-    return export_matrices(t, DEFAULT, which=("train",))["train"]
+    return write_matrix(mx.training_matrix(_history(_tables(spark, data_dir), DEFAULT)),
+                        "training_matrix", MATRIX_TYPES)
 
 
 def validation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation matrix with shop-median-filled encodings, written as a header-row file."""
-    t = _tables(spark, data_dir)
-    return export_matrices(t, DEFAULT, which=("validation",))["validation"]
+    # The rows are read twice by the fill (shop medians, then the rows
+    # themselves), so they are stored once instead of being recomputed.
+    rows = write_table(mx.validation_rows(_history(_tables(spark, data_dir), DEFAULT)),
+                       "validation_rows")
+    return write_matrix(mx.fill_validation(rows), "validation_matrix", MATRIX_TYPES)
 
 
 def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One complete predictor row per request id, written as a header-row file."""
-    t = _tables(spark, data_dir)
-    return export_matrices(t, DEFAULT, which=("scoring",))["scoring"]
+    # The frame is read by both fills and by the rows themselves; store it once.
+    frame = write_table(_scoring_frame(_tables(spark, data_dir), DEFAULT), "scoring_frame")
+    return write_matrix(mx.scoring_matrix(frame), "scoring_matrix", SCORING_TYPES)
 
 
 def latest_history_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +361,8 @@ def scoring_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_shop_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring frame with nulls filled by the same shop's median."""
-    return mx.scoring_shop_median_fill(_scoring_frame(_tables(spark, data_dir), DEFAULT))
+    frame = write_table(_scoring_frame(_tables(spark, data_dir), DEFAULT), "scoring_frame")
+    return mx.scoring_shop_median_fill(frame)
 
 
 def holdout_features(spark: SparkSession, data_dir: str) -> DataFrame:

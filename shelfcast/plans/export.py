@@ -2,10 +2,10 @@
 
 Each stage that later stages read more than once is written under the session's
 checkpoint folder and read back: the sparse monthly aggregate, the dense panel,
-the labelled rows, the feature table and the labelled history with encodings.
-A retried task then restarts from the last stored stage rather than from the
-raw sales.  A stage read back from storage has lost its partitioning, so the
-next item-keyed stage repartitions it by item once.
+the feature table and the labelled history with encodings.  A retried task
+then restarts from the last stored stage rather than from the raw sales.
+Stages are stored as tables bucketed by item, so reading one back keeps the
+partitioning by item and the next item-keyed stage needs no shuffle.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from shelfcast.config import DEFAULT, ForecastConfig
 from shelfcast.plans import features as feat
 from shelfcast.plans import matrices as mx
 from shelfcast.plans import panel as pn
-from shelfcast.session import fresh_path, shuffle_partitions, write_table
+from shelfcast.session import fresh_path, shuffle_partitions, write_bucketed, write_table
 from shelfcast.sources.tables import SalesTables
 from shelfcast.sources.text import read_typed_csv, write_csv
 
@@ -30,8 +30,10 @@ MATRIX_TYPES = {c: ("int" if c in ("date_block_num", "year", "month") else
 SCORING_TYPES = {"id": "bigint", **{c: MATRIX_TYPES[c] for c in mx.PREDICTORS}}
 
 
-def _by_item(df: DataFrame, config: ForecastConfig) -> DataFrame:
-    return df.repartition(shuffle_partitions(df.sparkSession, config.panel_partitions), "item_id")
+def store_by_item(df: DataFrame, name: str, config: ForecastConfig) -> DataFrame:
+    """Store ``df`` bucketed by item; reads of it keep the partitioning by item."""
+    return write_bucketed(df, name, "item_id",
+                          shuffle_partitions(df.sparkSession, config.panel_partitions))
 
 
 @dataclass(frozen=True)
@@ -40,35 +42,46 @@ class StoredStages:
 
     monthly: DataFrame
     panel: DataFrame
-    labelled: DataFrame
     features: DataFrame
     history: DataFrame
 
+    def labelled(self, config: ForecastConfig = DEFAULT) -> DataFrame:
+        return feat.label_next_month(feat.filter_outliers(self.panel, config))
+
     def latest(self) -> DataFrame:
         return mx.latest_history(self.history)
 
 
 def store_stages(t: SalesTables, config: ForecastConfig = DEFAULT) -> StoredStages:
-    """Build and store monthly aggregate, panel, labelled rows, features and history."""
-    monthly = write_table(pn.monthly_sales(t.sales, t.items, t.requests), "monthly_sales")
-    # The panel is regenerated from the stored sparse aggregate for the labelled
-    # rows instead of being re-read: that keeps its partitioning by item and
-    # avoids shuffling the dense panel.
-    panel = write_table(pn.build_panel(monthly, config), "monthly_panel")
-    labelled = write_table(
-        feat.label_next_month(feat.filter_outliers(pn.build_panel(monthly, config), config)),
-        "labelled_panel")
-    features = write_table(feat.features_from_labelled(_by_item(labelled, config), config),
-                           "feature_table")
-    history = write_table(mx.labelled_history(features, config, repartition=True),
-                          "labelled_history")
-    return StoredStages(monthly, panel, labelled, features, history)
-
-
-def _write_matrix(df: DataFrame, name: str, types: dict[str, str]) -> DataFrame:
-    spark = df.sparkSession
-    path = fresh_path(spark, name)
-    write_csv(df, path)
+    """Build and store the monthly aggregate, panel, feature table and labelled history.
+
+    All four are bucketed by item, so each stage reads the previous one without
+    a shuffle: the grid, the item price range, every series window and the
+    item and pair encodings are partition-local.
+    """
+    monthly = store_by_item(pn.monthly_sales(t.sales, t.items, t.requests), "monthly_sales",
+                            config)
+    panel = store_by_item(pn.build_panel(monthly, config), "monthly_panel", config)
+    features = store_by_item(feat.build_features(panel, config), "feature_table", config)
+    history = store_by_item(mx.labelled_history(features, config), "labelled_history", config)
+    return StoredStages(monthly, panel, features, history)
+
+
+def write_matrix(df: DataFrame, name: str, types: dict[str, str]) -> DataFrame:
+    """Write a matrix as a header-row file; return the matrix with ``types``.
+
+    The matrix is computed once into a stored table, the text file is written
+    from that table, and the stored table is returned, so neither the plan nor
+    the text is evaluated twice.
+    """
+    stored = write_table(df.select([F.col(c).cast(t).alias(c) for c, t in types.items()]),
+                         name)
+    write_csv(stored, fresh_path(df.sparkSession, f"{name}_csv"))
+    return stored
+
+
+def read_matrix(spark, path: str, types: dict[str, str]) -> DataFrame:
+    """Read a matrix file written by ``write_matrix`` back with its column types."""
     return read_typed_csv(spark, path, types)
 
 
@@ -84,14 +97,15 @@ def export_matrices(t: SalesTables, config: ForecastConfig = DEFAULT,
     out: dict[str, DataFrame] = {}
     for name in which:
         if name == "train":
-            out[name] = _write_matrix(mx.training_matrix(stages.history), "training_matrix",
+            out[name] = write_matrix(mx.training_matrix(stages.history), "training_matrix",
                                       MATRIX_TYPES)
         elif name == "validation":
-            out[name] = _write_matrix(mx.validation_matrix(stages.history), "validation_matrix",
+            out[name] = write_matrix(mx.validation_matrix(stages.history), "validation_matrix",
                                       MATRIX_TYPES)
         elif name == "scoring":
-            frame = mx.scoring_frame(t.requests, stages.latest(), config)
-            out[name] = _write_matrix(mx.scoring_matrix(frame), "scoring_matrix", SCORING_TYPES)
+            frame = write_table(mx.scoring_frame(t.requests, stages.latest(), config),
+                                "scoring_frame")
+            out[name] = write_matrix(mx.scoring_matrix(frame), "scoring_matrix", SCORING_TYPES)
         else:
             raise ValueError(f"unknown matrix {name!r}")
     return out
@@ -106,8 +120,8 @@ def stage_counts(t: SalesTables, config: ForecastConfig = DEFAULT) -> DataFrame:
         "requested_sales": pn.requested_sales(t.sales, t.items, t.requests),
         "monthly_sales": s.monthly,
         "monthly_panel": s.panel,
-        "outlier_filtered_panel": s.labelled,
-        "infinite_unit_price_rows": feat.infinite_price_rows(s.labelled),
+        "outlier_filtered_panel": s.labelled(config),
+        "infinite_unit_price_rows": feat.infinite_price_rows(s.labelled(config)),
         "feature_table": s.features,
         "training_matrix": s.history.where(F.col("split") == "train"),
         "validation_matrix": s.history.where(F.col("split") == "validation"),

@@ -97,16 +97,25 @@ def training_matrix(history: DataFrame) -> DataFrame:
     return _matrix(history.where(F.col("split") == "train"))
 
 
-def validation_matrix(history: DataFrame) -> DataFrame:
-    """Validation rows with missing encodings filled by the shop's median.
+def validation_rows(history: DataFrame) -> DataFrame:
+    """Validation rows as matrix columns, before any filling."""
+    return _matrix(history.where(F.col("split") == "validation"))
+
+
+def fill_validation(rows: DataFrame) -> DataFrame:
+    """Fill missing encodings of validation rows with the shop's median.
 
     Only encodings can be missing here (feature columns never are), so only
     they are imputed; a shop without any value keeps its nulls.
     """
-    rows = _matrix(history.where(F.col("split") == "validation"))
     return fill_group_median(rows, "shop_id", ENCODING_FEATURES).select(*MATRIX_COLUMNS)
 
 
+def validation_matrix(history: DataFrame) -> DataFrame:
+    """Validation rows with missing encodings filled by the shop's median."""
+    return fill_validation(validation_rows(history))
+
+
 def latest_history(history: DataFrame) -> DataFrame:
     """Each pair's most recent labelled training or validation row."""
     return latest_per_key(history, ["shop_id", "item_id"], BLOCK)

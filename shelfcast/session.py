@@ -56,6 +56,23 @@ def write_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) ->
     return spark.read.parquet(path)
 
 
+def write_bucketed(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` as a Parquet table bucketed by ``key`` and return the table.
+
+    The table lives under the work folder and is registered in the session
+    catalog only to keep its bucketing: scans of it report hash partitioning by
+    ``key``, so later stages keyed by it (joins, windows, aggregates) need no
+    shuffle.  The data is first hash-partitioned the same way (a no-op when it
+    already is), so each task writes exactly one bucket file.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    table = f"{name}_{uuid.uuid4().hex}"
+    (df.repartition(buckets, key).write.format("parquet").mode("errorifexists")
+     .option("path", path).bucketBy(buckets, key).saveAsTable(table))
+    return spark.table(table)
+
+
 def shuffle_partitions(spark: SparkSession, override: int | None = None) -> int:
     if override:
         return int(override)
