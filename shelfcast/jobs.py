@@ -16,6 +16,7 @@ from shelfcast.operators import stats
 from shelfcast.operators.lookups import enrich_sales as enrich
 from shelfcast.operators.quality import duplicate_rows, orphan_items
 from shelfcast.plans import features as feat
+from shelfcast.plans import forecast as fc
 from shelfcast.plans import matrices as mx
 from shelfcast.plans import panel as pn
 from shelfcast.plans.export import (MATRIX_TYPES, SCORING_TYPES, export_matrices, stage_counts,
@@ -395,3 +396,39 @@ def export_model_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+# ---------------------------------------------------------------- forecasts
+
+def _stored_matrices(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return export_matrices(_tables(spark, data_dir), DEFAULT)
+
+
+def next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clipped next-month forecast per request id from a forest fitted on training rows.
+
+    Writes the validation report (model and naive error) beside the forecasts
+    and returns the stored forecasts.
+    """
+    m = _stored_matrices(spark, data_dir)
+    model = fc.fit_forecaster(m["train"])
+    write_table(fc.validation_report(model, m["validation"]), "forecast_validation_error")
+    return write_table(fc.forecast(model, m["scoring"]), "next_month_forecast")
+
+
+def forecast_validation_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation rows, model RMSE and naive RMSE of the next-month forecaster."""
+    m = _stored_matrices(spark, data_dir)
+    return fc.validation_report(fc.fit_forecaster(m["train"]), m["validation"])
+
+
+def stacked_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request id: three base forecasts and their learned combination.
+
+    Base models fit on training rows; the combiner fits on their validation
+    forecasts.  Writes the per-model validation errors beside the forecasts.
+    """
+    m = _stored_matrices(spark, data_dir)
+    model = fc.fit_stack(m["train"], m["validation"])
+    write_table(fc.stacked_validation_report(model, m["validation"]), "stacked_validation_error")
+    return write_table(fc.stacked_forecast(model, m["scoring"]), "stacked_forecast")
