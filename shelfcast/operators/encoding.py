@@ -56,8 +56,11 @@ def attach_target_means(rows: DataFrame, is_fit: Column, label: str,
     Encodings whose key contains ``partition_key`` are window averages over the
     key of the fitting rows' labels: with the data partitioned by that key they
     need no join and no shuffle, and each window holds one item's rows only.
-    The others are keyed by fixed-size dimensions (shop, year, month), so their
-    small aggregates are broadcast-joined.
+    The others are keyed by bounded dimensions (shop, year, month), so their
+    small aggregates are broadcast-joined.  For panel rows the bound is proven
+    before this runs: the panel's shops were checked against the grid's shop
+    limit when the grid was built, and years and months come from the bounded
+    month counter.
     """
     fit_label = F.when(is_fit, F.col(label))
     out = rows
