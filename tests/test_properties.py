@@ -86,3 +86,27 @@ def test_one_scoring_row_per_request(tables):
     assert scoring.select("id").distinct().count() == tables.requests.count()
     nulls = scoring.select([F.sum(F.col(c).isNull().cast("int")) for c in scoring.columns]).first()
     assert sum(nulls) == 0
+
+
+@pytest.mark.parametrize("accuracy", [50, 10_000])
+def test_approx_box_summary_within_stated_rank_error(spark, accuracy):
+    from shelfcast.operators.stats import approx_box_summary
+
+    rng = np.random.default_rng(7)
+    values = np.concatenate([rng.exponential(3.0, 20_000).round(3), np.full(500, 40.0)])
+    rng.shuffle(values)
+    rows = [(float(v),) for v in values] + [(None,)] * 10
+    df = spark.createDataFrame(rows, "v double").repartition(7)
+    out = approx_box_summary(df, "v", accuracy=accuracy).first()
+    n = len(values)
+    assert out["row_count"] == n + 10
+    tolerance = n / accuracy + 1
+    for p, q in ((0.25, out["q1"]), (0.5, out["median"]), (0.75, out["q3"])):
+        below, at_most = int((values < q).sum()), int((values <= q).sum())
+        assert below <= p * n + tolerance and at_most >= p * n - tolerance, (p, q)
+    # Whiskers and outliers are exact for the quartiles returned.
+    iqr = out["q3"] - out["q1"]
+    lo, hi = out["q1"] - 1.5 * iqr, out["q3"] + 1.5 * iqr
+    assert out["upper_whisker"] == max(values[values <= hi].max(), out["q3"])
+    assert out["lower_whisker"] == min(values[values >= lo].min(), out["q1"])
+    assert out["outlier_count"] == int(((values < lo) | (values > hi)).sum())
