@@ -71,7 +71,12 @@ def _features(t: SalesTables, config: ForecastConfig) -> DataFrame:
 
 
 def _history(t: SalesTables, config: ForecastConfig) -> DataFrame:
-    return mx.labelled_history(_features(t, config), config)
+    # The encodings read the feature rows four times (the item and pair
+    # windows, and the shop, year and month aggregates); storing the features
+    # first, bucketed by item, makes those plain scans instead of four
+    # rebuilds of the panel.
+    return mx.labelled_history(_store_by_item(_features(t, config), "feature_table", config),
+                               config)
 
 
 def _latest(t: SalesTables, config: ForecastConfig) -> DataFrame:

@@ -3,10 +3,10 @@
 The grid is generated, never joined: every item row is expanded with the list
 of shops (a scalar subquery over a fixed-size dimension, so it is inlined into
 each task) and the month counter.  The item keys come from the monthly
-aggregate after it has been hash-partitioned by item, and the union with that
-aggregate keeps this partitioning, so the densifying aggregate and every later
-window keyed by item run without another shuffle.  Only the sparse monthly rows
-ever cross the network; the dense grid is produced where it is consumed.
+aggregate after it has been hash-partitioned by item.  The dense rows are
+hash-partitioned by item once, right before the densifying aggregate, so that
+aggregate and every later window keyed by item (or by shop and item) share one
+exchange.
 """
 
 from __future__ import annotations
@@ -45,19 +45,30 @@ def key_grid(sparse_by_item: DataFrame, n_blocks: int, block: str = "date_block_
 
 
 def densify(sparse_by_item: DataFrame, grid: DataFrame, keys: Sequence[str],
-            values: Sequence[str]) -> DataFrame:
+            values: Sequence[str], partition_by: str | None = None,
+            partitions: int | None = None) -> DataFrame:
     """Left-join ``sparse_by_item`` onto ``grid`` by ``keys`` and fill missing values with 0.
 
     Written as a union followed by a sum per key: each key has one grid row of
     zeros and at most one sparse row, so the sum is the sparse value or 0.
-    Both inputs are partitioned by item, so the aggregate needs no exchange.
     Every sparse key must lie inside the grid (build the grid from the same
     rows and keep their blocks within its range).
+
+    A union does not report its inputs' partitioning to the planner, so with
+    ``partition_by`` the union is hash-partitioned by that key (one of
+    ``keys``) into ``partitions`` parts before the sum.  That single exchange
+    satisfies the sum and every later window or aggregate keyed by a set of
+    columns that contains the key; without it, the sum would shuffle on all
+    of ``keys`` and each later stage keyed by the item would shuffle again.
     """
     types = {v: sparse_by_item.schema[v].dataType for v in values}
     zeros = grid.select(*keys, *[F.lit(0).cast(types[v]).alias(v) for v in values])
     filled = sparse_by_item.select(*keys, *[F.coalesce(F.col(v), F.lit(0).cast(types[v])).alias(v)
                                      for v in values])
-    return (zeros.unionByName(filled)
+    rows = zeros.unionByName(filled)
+    if partition_by:
+        rows = rows.repartition(partitions, partition_by) if partitions else \
+            rows.repartition(partition_by)
+    return (rows
             .groupBy(*keys)
             .agg(*[F.sum(v).cast(types[v]).alias(v) for v in values]))

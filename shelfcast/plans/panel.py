@@ -9,7 +9,9 @@ Plan shape (one lazy DataFrame):
    small aggregate drops items missing from the catalog);
 4. hash-partition the sparse monthly rows by item once;
 5. generate the grid of every month x shop x item inside those partitions and
-   zero-fill it with a union and a partition-local aggregate;
+   zero-fill it: the union of grid and sparse rows is hash-partitioned by item
+   once, and that one exchange serves the sum per key and every later window
+   keyed by item or by shop and item;
 6. add the calendar fields.
 
 The category is a function of the item (catalog ids are unique), so grouping by
@@ -93,7 +95,8 @@ def build_panel(monthly: DataFrame, config: ForecastConfig = DEFAULT) -> DataFra
     """
     by_item = monthly_by_item(monthly, config)
     grid = key_grid(by_item, config.n_blocks, max_shops=config.max_grid_shops)
-    dense = densify(by_item, grid, PANEL_KEYS, PANEL_VALUES)
+    dense = densify(by_item, grid, PANEL_KEYS, PANEL_VALUES, partition_by="item_id",
+                    partitions=shuffle_partitions(monthly.sparkSession, config.panel_partitions))
     return add_calendar(dense, "date_block_num", config.base_year).select(*PANEL_COLUMNS)
 
 

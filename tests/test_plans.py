@@ -43,3 +43,16 @@ def test_scan_prunes_columns_and_pushes_filters(tables):
     text = plan_text(pn.build_panel(monthly))
     assert "ReadSchema: struct<date_block_num:int,shop_id:bigint,item_id:bigint" in text
     assert "loaded_at" not in text
+
+
+def test_stored_aggregate_to_features_shuffles_the_dense_rows_once(tables):
+    from shelfcast.session import shuffle_partitions, write_bucketed
+
+    monthly = pn.monthly_sales(tables.sales, tables.items, tables.requests)
+    stored = write_bucketed(monthly, "monthly_sales", "item_id",
+                            shuffle_partitions(monthly.sparkSession))
+    features = feat.build_features(pn.build_panel(stored))
+    hash_exchanges = [line for line in plan_text(features).splitlines()
+                      if "Exchange hashpartitioning" in line]
+    assert len(hash_exchanges) == 1, hash_exchanges
+    assert "item_id" in hash_exchanges[0]
