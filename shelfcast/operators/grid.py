@@ -72,3 +72,20 @@ def densify(sparse_by_item: DataFrame, grid: DataFrame, keys: Sequence[str],
     return (rows
             .groupBy(*keys)
             .agg(*[F.sum(v).cast(types[v]).alias(v) for v in values]))
+
+
+def densify_by_join(sparse_by_item: DataFrame, grid: DataFrame, keys: Sequence[str],
+                    values: Sequence[str]) -> DataFrame:
+    """The same result as :func:`densify`, written as a left join of the grid to the sparse rows.
+
+    Both inputs are hash-partitioned by the item into the same number of
+    parts.  When the session allows joins co-partitioned on a subset of their
+    keys (``spark.sql.requireAllClusterKeysForCoPartition=false``), the join
+    and every later window keyed by item run inside those partitions, so the
+    dense rows never cross the network.
+    """
+    types = {v: sparse_by_item.schema[v].dataType for v in values}
+    joined = grid.select(*keys).join(sparse_by_item.select(*keys, *values), list(keys), "left")
+    return joined.select(*keys, *[F.coalesce(F.col(v), F.lit(0).cast(types[v])).alias(v)
+                                  for v in values])
+

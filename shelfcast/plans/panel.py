@@ -9,9 +9,12 @@ Plan shape (one lazy DataFrame):
    small aggregate drops items missing from the catalog);
 4. hash-partition the sparse monthly rows by item once;
 5. generate the grid of every month x shop x item inside those partitions and
-   zero-fill it: the union of grid and sparse rows is hash-partitioned by item
-   once, and that one exchange serves the sum per key and every later window
-   keyed by item or by shop and item;
+   zero-fill it.  When the session allows co-partitioning on a subset of the
+   join keys (``spark.sql.requireAllClusterKeysForCoPartition=false``), this is
+   a left join of grid and sparse rows inside the item partitions, and the
+   dense rows never cross the network.  Otherwise the union of grid and sparse
+   rows is hash-partitioned by item once, and that one exchange serves the sum
+   per key and every later window keyed by item or by shop and item;
 6. add the calendar fields.
 
 The category is a function of the item (catalog ids are unique), so grouping by
@@ -21,12 +24,12 @@ The category is a function of the item (catalog ids are unique), so grouping by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT, ForecastConfig
 from shelfcast.functions.columns import add_calendar
-from shelfcast.operators.grid import densify, key_grid
+from shelfcast.operators.grid import densify, densify_by_join, key_grid
 from shelfcast.operators.lookups import restrict_to_requests
 from shelfcast.session import shuffle_partitions
 
@@ -87,16 +90,29 @@ def panel_key_grid(monthly: DataFrame, config: ForecastConfig = DEFAULT) -> Data
     return key_grid(by_item, config.n_blocks, max_shops=config.max_grid_shops)
 
 
+def co_partitioned_by_item(spark: SparkSession) -> bool:
+    """Whether the session lets a join on (month, shop, item) reuse a partitioning by item alone.
+
+    Each item holds at most months x shops panel rows, so partitioning the
+    panel by item alone cannot create a partition larger than that bound.
+    """
+    return spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition", "true") == "false"
+
+
 def build_panel(monthly: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Dense panel: one row per grid key, zero-filled, with ``year`` and ``month``.
 
     Empty months get 0 in every value, the category included.  The result is
     hash-partitioned by item.
     """
+    spark = monthly.sparkSession
     by_item = monthly_by_item(monthly, config)
     grid = key_grid(by_item, config.n_blocks, max_shops=config.max_grid_shops)
-    dense = densify(by_item, grid, PANEL_KEYS, PANEL_VALUES, partition_by="item_id",
-                    partitions=shuffle_partitions(monthly.sparkSession, config.panel_partitions))
+    if co_partitioned_by_item(spark):
+        dense = densify_by_join(by_item, grid, PANEL_KEYS, PANEL_VALUES)
+    else:
+        dense = densify(by_item, grid, PANEL_KEYS, PANEL_VALUES, partition_by="item_id",
+                        partitions=shuffle_partitions(spark, config.panel_partitions))
     return add_calendar(dense, "date_block_num", config.base_year).select(*PANEL_COLUMNS)
 
 

@@ -45,14 +45,40 @@ def test_scan_prunes_columns_and_pushes_filters(tables):
     assert "loaded_at" not in text
 
 
-def test_stored_aggregate_to_features_shuffles_the_dense_rows_once(tables):
+def _features_from_stored_aggregate(tables, require_all_keys: str):
+    """Features built from a bucketed aggregate, planned under the given co-partition setting."""
     from shelfcast.session import shuffle_partitions, write_bucketed
 
+    spark = tables.sales.sparkSession
     monthly = pn.monthly_sales(tables.sales, tables.items, tables.requests)
-    stored = write_bucketed(monthly, "monthly_sales", "item_id",
-                            shuffle_partitions(monthly.sparkSession))
-    features = feat.build_features(pn.build_panel(stored))
-    hash_exchanges = [line for line in plan_text(features).splitlines()
-                      if "Exchange hashpartitioning" in line]
+    stored = write_bucketed(monthly, "monthly_sales", "item_id", shuffle_partitions(spark))
+    previous = spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition")
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", require_all_keys)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        features = feat.build_features(pn.build_panel(stored))
+        return features, plan_text(features)
+    finally:
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", previous)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_stored_aggregate_to_features_shuffles_the_dense_rows_once(tables):
+    _, text = _features_from_stored_aggregate(tables, "true")
+    hash_exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
     assert len(hash_exchanges) == 1, hash_exchanges
     assert "item_id" in hash_exchanges[0]
+
+
+def test_co_partitioned_panel_never_shuffles_the_dense_rows(tables):
+    _, text = _features_from_stored_aggregate(tables, "false")
+    assert "SortMergeJoin" in text
+    assert "Exchange hashpartitioning" not in text
+
+
+def test_both_zero_fill_plans_give_the_same_features(tables):
+    by_union, _ = _features_from_stored_aggregate(tables, "true")
+    by_join, _ = _features_from_stored_aggregate(tables, "false")
+    assert by_union.count() == by_join.count()
+    assert by_union.exceptAll(by_join).count() == 0
+    assert by_join.exceptAll(by_union).count() == 0
