@@ -2,9 +2,11 @@
 
 Plan shape (one lazy DataFrame):
 
-1. keep sales of requested shops and of requested items, each key on its own;
-2. aggregate per (month, shop, item) with partial aggregation, so a hot item or
+1. aggregate per (month, shop, item) with partial aggregation, so a hot item or
    shop is collapsed map-side before anything is shuffled;
+2. keep the groups of requested shops and of requested items, each key on its
+   own.  These are filters on group keys, so applying them to the aggregate
+   keeps the same groups while joining far fewer rows;
 3. look up each aggregated item's category in the catalog (an inner join on the
    small aggregate drops items missing from the catalog);
 4. hash-partition the sparse monthly rows by item once;
@@ -60,15 +62,19 @@ def monthly_sales(sales: DataFrame, items: DataFrame, requests: DataFrame) -> Da
     revenue; ``mean_item_price`` is their unweighted mean.  Sales of items
     missing from the catalog are left out.
     """
-    kept = restrict_to_requests(sales, requests)
-    per_month = kept.groupBy("date_block_num", "shop_id", "item_id").agg(
+    # The request restriction tests group keys only, so it is applied to the
+    # aggregate: the same groups survive, and only partially aggregated rows,
+    # never raw records, are shuffled when the requested items are too many
+    # to broadcast.
+    per_month = sales.groupBy("date_block_num", "shop_id", "item_id").agg(
         F.coalesce(F.sum("item_price"), F.lit(0.0)).alias("item_price"),
         F.avg("item_price").alias("mean_item_price"),
         F.sum("item_cnt_day").cast("bigint").alias("item_cnt"),
         F.avg("item_cnt_day").alias("mean_item_cnt"),
         F.count(F.lit(1)).cast("bigint").alias("transactions"),
     )
-    categorised = per_month.join(items.select("item_id", "item_category_id"), "item_id", "inner")
+    kept = restrict_to_requests(per_month, requests)
+    categorised = kept.join(items.select("item_id", "item_category_id"), "item_id", "inner")
     return categorised.select(*MONTHLY_COLUMNS)
 
 
