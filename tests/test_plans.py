@@ -82,3 +82,18 @@ def test_both_zero_fill_plans_give_the_same_features(tables):
     assert by_union.count() == by_join.count()
     assert by_union.exceptAll(by_join).count() == 0
     assert by_join.exceptAll(by_union).count() == 0
+
+
+def test_item_restriction_joins_the_aggregate_not_the_raw_records(tables):
+    spark = tables.sales.sparkSession
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        monthly = pn.monthly_sales(tables.sales, tables.items, tables.requests)
+        lines = plan_text(monthly).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    semi = next(i for i, line in enumerate(lines) if "LeftSemi" in line and "item_id" in line)
+    final_aggregate = next(i for i, line in enumerate(lines)
+                           if "HashAggregate(keys=[date_block_num" in line)
+    # Parents print above their children: the item filter sits above the aggregate.
+    assert semi < final_aggregate, "\n".join(lines)
