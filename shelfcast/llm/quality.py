@@ -21,8 +21,11 @@ from shelfcast.session import write_table
 
 MIN_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-WHITE = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+WORD_BREAK = r"[\x20\x09-\x0D]+"
+WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+SYMBOLS = r"[#*$%&|<>]"
+#: Punctuation and signs of ASCII, Latin-1 and the general punctuation block.
+MARKS = r"[!-/:-@\[-`{-~\u00A1-\u00BF\u2010-\u205E]"
 
 VECTOR = ("word_length", "capitals", "marks", "symbols")
 #: Smallest standard deviation of each statistic: a source without any symbols still allows a few.
@@ -36,10 +39,6 @@ MEDIAN_DISTANCE = 3.357
 CUTOFF = 42.7
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.char_length(F.translate(text, characters, ""))
-
-
 def _repeated_words(shingles: Column) -> Column:
     """Words inside three-word windows that occur at least twice, from the windows' hashes."""
     placed = F.sort_array(F.transform(shingles, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -68,8 +67,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     earlier line, and ``n_repeat_words`` words in three-word windows found at least twice.
     """
     text = F.coalesce("text", F.lit(""))
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, WHITE, "") != "")
+    words = F.array_remove(F.split(text, WORD_BREAK), "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
     counted = (docs.withColumn("words", words).withColumn("lines", lines)
                .withColumn("shingles", F.slice(F.transform("words", lambda w, i: F.xxhash64(
                    w, F.get("words", i + 1), F.get("words", i + 2))), 1,
@@ -78,13 +77,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return counted.select(
         *docs.columns,
         F.size("words").cast("bigint").alias("n_words"),
-        _without(text, WHITE).cast("bigint").alias("word_chars"),
-        (F.char_length(text) - _without(text, SYMBOLS)).cast("bigint").alias("n_symbols"),
+        F.char_length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
+        F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.when(repeats, _repeated_words(F.col("shingles"))).otherwise(0).cast("bigint")
         .alias("n_repeat_words"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
-        F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\p{N}\s]")).alias("n_marks"))
+        F.regexp_count(text, F.lit(MARKS)).alias("n_marks"))
 
 
 def _vector() -> dict[str, Column]:
