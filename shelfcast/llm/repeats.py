@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.shingles import mix, prefix_sums, text_blocks
-from shelfcast.llm.storage import documents
+from shelfcast.llm.shingles import mix, over_windows, prefix_sums, text_blocks
+from shelfcast.llm.storage import documents, identified
 from shelfcast.llm.suffix_array import repeated_positions
 from shelfcast.session import write_table
 
@@ -38,16 +38,6 @@ def _hashes(sums: np.ndarray, scale: np.ndarray, begins: np.ndarray, ends: np.nd
     return mix((sums[ends] - sums[begins]) * scale[begins] + (ends - begins).astype(np.uint64))
 
 
-def _over_windows(least_or_most: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every ``width`` neighbours."""
-    done = 1
-    while 2 * done <= width:
-        values = least_or_most(values[:-done], values[done:])
-        done *= 2
-    rest = width - done
-    return least_or_most(values[:len(values) - rest], values[rest:]) if rest else values
-
-
 def keyed_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.ndarray]:
     """(text, key, digest, begin, end, places) arrays of the runs of start positions with one key.
 
@@ -61,9 +51,9 @@ def keyed_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.nd
     n = len(data) - substring + 1
     short = mix((sums[substring:] - sums[:n]) * scale[:n])
     width = length - substring + 1
-    keys = _over_windows(np.minimum, short, width)
+    keys = over_windows(np.minimum, short, width)
     around = np.zeros(width - 1, np.uint64)
-    chosen = np.flatnonzero(short == _over_windows(np.maximum, np.concatenate([around, keys, around]), width))
+    chosen = np.flatnonzero(short == over_windows(np.maximum, np.concatenate([around, keys, around]), width))
     again = np.append(0, np.cumsum(short[chosen[1:]] == short[chosen[:-1]]))
     new = np.append(True, keys[1:] != keys[:-1])
     bounds = np.minimum(np.concatenate([offsets, np.maximum(offsets[1:] - length + 1, offsets[:-1])]),
@@ -84,12 +74,6 @@ def keyed_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.nd
     return [text, keys[begin].view("i8"), digest.view("i8"), begin - offsets[text], end - offsets[text], places]
 
 
-def _identified(docs: DataFrame) -> DataFrame:
-    """Texts under their document id and a hash of the text, which tells reused ids apart."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("version"), text.alias("text"))
-
-
 def text_runs(texts: DataFrame, length: int) -> DataFrame:
     names = ["doc_id", "version", "key", "digest", "begin", "end", "places"]
 
@@ -201,7 +185,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     ``spans`` are (low, high) ranges of byte positions, in no order; texts without any have no row.
     """
-    texts = _identified(docs)
+    texts = identified(docs)
     runs = write_table(text_runs(texts, length), "text-runs")
     again = runs.groupBy("key").agg(F.sum("places").alias("n")).where("n > 1").select("key")
     shared = write_table(runs.join(again, "key", "left_semi"), "shared-runs")
@@ -252,7 +236,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     [batch.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in numbers)],
                     ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return (_identified(docs).join(spans, ["doc_id", "version"], "left")
+    return (identified(docs).join(spans, ["doc_id", "version"], "left")
             .select("doc_id", F.col("text").cast("binary"), "spans")
             .mapInArrow(remove, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"))
 

@@ -14,6 +14,8 @@ _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE[_WHITE] = 0
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
+WITHOUT_MARKS = _BYTE.copy()
+WITHOUT_MARKS[[c for c in range(33, 127) if not chr(c).isalnum()]] = 0
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -44,6 +46,23 @@ def prefix_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums, _powers_down
 
 
+def over_windows(least_or_most: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every ``width`` neighbours."""
+    done = 1
+    while 2 * done <= width:
+        values = least_or_most(values[:-done], values[done:])
+        done *= 2
+    rest = width - done
+    return least_or_most(values[:len(values) - rest], values[rest:]) if rest else values
+
+
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Running hashes of every ``size`` neighbouring words."""
+    sums, scale = prefix_sums(words)
+    n = max(0, len(words) - size + 1)
+    return mix((sums[len(sums) - n:] - sums[:n]) * scale[:n])
+
+
 def text_blocks(texts: pa.Array, most_bytes: int = 1 << 21
                 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of runs of whole texts, each run about ``most_bytes`` long or one
@@ -58,10 +77,12 @@ def text_blocks(texts: pa.Array, most_bytes: int = 1 << 21
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = _BYTE
+                ) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, bounds): a hash of each word, A-Z taken as a-z; text i has words bounds[i]:bounds[i+1].
 
-    Words are the runs of bytes other than space and the controls 9 to 13.
+    Words are the runs of bytes other than space and the controls 9 to 13.  ``codes`` has a number per
+    byte; bytes with code zero do not count at the end of a word.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
@@ -71,7 +92,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
     begins[firsts] = word[firsts]
     at = np.flatnonzero(begins)
-    sums, scale = prefix_sums(_BYTE[data])
+    sums, scale = prefix_sums(codes[data])
     hashes = mix((sums[np.append(at[1:], len(data))] - sums[at]) * scale[at])
     return hashes, np.searchsorted(at, offsets)
 

@@ -20,3 +20,10 @@ def running_start(parts: DataFrame, part: str, order: str, size: str) -> DataFra
 
     before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return parts.select(part, F.coalesce(F.sum(size).over(before), F.lit(0)).alias("part_start"))
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, text): ``version`` is a hash of the text and tells reused ids apart; a null
+    text is an empty one."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("version"), text.alias("text"))
