@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.shingles import text_blocks, window_hashes, word_hashes
-from shelfcast.llm.storage import documents, identified, read_table
+from shelfcast.llm.storage import documents, identified, keep_versions, read_table
 from shelfcast.session import write_table
 
 TILE_WORDS = 5
@@ -173,10 +173,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item."""
-    found = (contaminated_documents(docs, benchmark)
-             .select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct())
-    version = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    return docs.join(found, (docs["doc_id"].cast("bigint") == found["_id"]) & (version == found["_version"]), "left_anti")
+    return keep_versions(docs, contaminated_documents(docs, benchmark), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

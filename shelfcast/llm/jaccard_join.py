@@ -209,6 +209,12 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     F.coalesce("component_id", "id", "doc_id").alias("component_id")))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group the one with the smallest id stays."""
+    first = similar_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
+    return docs.join(first, docs["doc_id"] == first["_id"], "left_semi").dropDuplicates(["doc_id"])
+
+
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 over shingles of four words."""
     return similar_groups(documents(spark, data_dir), 4, (85, 100))

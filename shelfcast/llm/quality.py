@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.storage import documents
+from shelfcast.llm.storage import documents, keep_versions
 from shelfcast.session import write_table
 
 MIN_WORDS = 50
@@ -164,12 +164,14 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
-    """One row per document: its counts, ``base_failed``, squared ``distance`` and ``kept``.
+    """One row per document: its counts, ``base_failed``, ``kept``, the squared ``distance`` and the
+    text's hash as ``version``.
 
     A short text's shares vary more, in proportion to 1 / length, so its distance is divided by
     1 + typical length / its length.
     """
-    counted = text_statistics(docs.select("doc_id", "text", "lang", "source")).drop("text")
+    counted = (text_statistics(docs.select("doc_id", "text", "lang", "source"))
+               .withColumn("version", F.xxhash64(F.coalesce("text", F.lit("")))).drop("text"))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
     stored = write_table(counted.withColumns(_vector()).withColumn("base_failed", failed),
@@ -192,7 +194,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed",
                     (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF)).alias("kept"),
-                    "distance", *VECTOR))
+                    "distance", "version"))
+
+
+def without_rejected(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose texts are kept."""
+    return keep_versions(docs, judge_quality(docs).where("kept"))
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

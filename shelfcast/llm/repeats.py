@@ -215,8 +215,10 @@ def covered_stretches(low: np.ndarray, high: np.ndarray, length: int) -> tuple[n
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, kept, n_bytes, n_removed, n_spans) for every row; ``kept`` is what stays, as bytes."""
-    spans = repeated_spans(docs, length)
+    """(row, kept, n_bytes, n_removed, n_spans): ``row`` has the columns of ``docs`` but the text, and
+    ``kept`` is what stays of that, as bytes."""
+    spans = repeated_spans(docs, length).toDF("_id", "_version", "_spans")
+    text = F.coalesce("text", F.lit(""))
 
     def remove(batches):
         for batch in batches:
@@ -234,14 +236,28 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 kept, *numbers = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in numbers)],
-                    ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+                    ["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return (identified(docs).join(spans, ["doc_id", "version"], "left")
-            .select("doc_id", F.col("text").cast("binary"), "spans")
-            .mapInArrow(remove, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"))
+    rows = (docs.join(spans, (docs["doc_id"].cast("bigint") == spans["_id"])
+                      & (F.xxhash64(text) == spans["_version"]), "left")
+            .select(F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row"),
+                    text.cast("binary").alias("text"), "_spans"))
+    return rows.mapInArrow(remove, f"row {rows.schema['row'].dataType.simpleString()}, kept binary, "
+                                   "n_bytes bigint, n_removed bigint, n_spans bigint")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut from the texts; ``n_chars``, if there, is counted anew.
+
+    A character that a cut leaves incomplete becomes a replacement character.
+    """
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    new = {"text": text, "n_chars": F.char_length(text).cast("bigint")}
+    return remove_repeats(docs).select(*(
+        new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats elsewhere in 400 bytes or more, and a digest of the rest."""
-    return remove_repeats(documents(spark, data_dir)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return remove_repeats(documents(spark, data_dir).select("doc_id", "text")).select(
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

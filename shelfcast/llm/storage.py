@@ -27,3 +27,11 @@ def identified(docs: DataFrame) -> DataFrame:
     text is an empty one."""
     text = F.coalesce("text", F.lit(""))
     return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("version"), text.alias("text"))
+
+
+def keep_versions(docs: DataFrame, versions: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` whose id and text are among ``versions`` (doc_id, version), or with
+    ``left_anti`` those that are not."""
+    some = versions.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
+    version = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    return docs.join(some, (docs["doc_id"].cast("bigint") == some["_id"]) & (version == some["_version"]), how)
