@@ -120,20 +120,16 @@ def _stretches(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _repeats_by_suffix_array(runs: DataFrame, length: int) -> DataFrame:
     """(key, digest, low, high): the starts within each run whose strings start elsewhere too.
 
-    A run that occurs several times enters once, as all of it is repeated.  Each array takes whole
-    keys, a few megabytes of text at a time.
+    A run that occurs several times enters twice.  Each array takes whole keys, a few megabytes of text
+    at a time.
     """
 
     def compare(rows: list[tuple]) -> pa.RecordBatch:
-        """``rows`` are (key, digest, starts, copies, text)."""
-        data = np.frombuffer(b"".join(r[4] for r in rows), np.uint8)
-        offsets = np.concatenate([[0], np.cumsum([len(r[4]) for r in rows])])
-        starts = np.array([r[2] for r in rows], np.int64)
-        repeated = repeated_positions(data, offsets, starts, length)
-        for row, begin in zip(rows, offsets.tolist(), strict=False):
-            if row[3] > 1:
-                repeated[begin:begin + row[2]] = True
-        low, high = _stretches(repeated)
+        """``rows`` are (key, digest, starts, text)."""
+        data = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
+        offsets = np.concatenate([[0], np.cumsum([len(r[3]) for r in rows])])
+        low, high = _stretches(repeated_positions(
+            data, offsets, np.array([r[2] for r in rows], np.int64), length))
         run = np.searchsorted(offsets, low, "right") - 1
         ids = np.array([r[:2] for r in rows], np.int64)[run]
         return pa.RecordBatch.from_arrays(
@@ -149,9 +145,9 @@ def _repeats_by_suffix_array(runs: DataFrame, length: int) -> DataFrame:
                 if size >= BYTES_PER_ARRAY and row[0] != before[0]:
                     yield compare(held)
                     held, size = [], 0
-                before = row[:2]
-                held.append(row)
-                size += len(row[4])
+                before, twice = row[:2], min(row[3], 2)
+                held += [(*row[:3], row[4])] * twice
+                size += len(row[4]) * twice
         if held:
             yield compare(held)
 
