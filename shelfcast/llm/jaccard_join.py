@@ -5,7 +5,7 @@ fitting sizes that share one of their leading shingles, in an order that puts co
 Two sets similar enough must share a leading shingle.  Bitmaps of hashed shingles then bound the
 overlap of a pair from above, and the pairs that remain have their sorted shingle arrays intersected.
 
-Large groups of near copies are joined first, through one member per sketch value, so that tiles only
+Large groups of near copies are joined first, through one member per shared shingle, so that tiles only
 pair documents that are not yet known to belong together.
 
 A null or empty text, or one without words, has an empty set and is linked with nothing.  Texts with
@@ -19,7 +19,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
@@ -41,6 +41,12 @@ def _bitmap(found: np.ndarray) -> bytes:
     return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
 
+def _fold(found: np.ndarray) -> np.ndarray:
+    """The same for 256 buckets, as four integers."""
+    odd = np.bincount((found & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(bool)).view("i8")
+
+
 def least_difference(x: bytes, y: bytes) -> int:
     """A lower bound on how many shingles two sets do not share, from their bitmaps alone."""
     a, b = np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")
@@ -52,7 +58,7 @@ def least_difference(x: bytes, y: bytes) -> int:
 
 
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per document the size, digest, bitmap and four sample shingles of its set.
+    """Per document the size, digest, bitmap, folded bitmap and four sample shingles of its set.
 
     Each task adds a row without document id whose ``common`` lists the hash buckets of shingles that
     several of its documents hold.
@@ -60,35 +66,35 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     def sketch(batches):
         held = np.zeros(1 << COMMON_BITS, np.uint8)
-        names = ["doc_id", "n_shingles", "digest", "bitmap", "samples", "common"]
+        names = ["doc_id", "n_shingles", "digest", "bitmap", "samples", "folded", "common"]
         types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()),
-                 pa.list_(pa.int32())]
+                 pa.list_(pa.int64()), pa.list_(pa.int32())]
         quarters = np.array([0, 1 << 62, 2 << 62, 3 << 62], np.uint64)
         for batch in batches:
             rows = []
             for row, found in shingle_sets(batch.column(1), shingle_words):
                 if not len(found):
-                    rows.append((row, 0, None, None, []))
+                    rows.append((row, 0, None, None, [], None))
                     continue
                 at = (found >> np.uint64(64 - COMMON_BITS)).astype(np.int64)
                 held[at] = np.minimum(held[at], COMMON_IN_TASK - 1) + 1
                 first = np.minimum(np.searchsorted(found, quarters), len(found) - 1)
                 rows.append((row, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                             _bitmap(found), np.unique(found[first]).view("i8")))
+                             _bitmap(found), np.unique(found[first]).view("i8"), _fold(found)))
             if rows:
                 row, *columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)),
-                     *(pa.array(c, t) for c, t in zip(columns, types[1:5], strict=True)),
-                     pa.nulls(len(rows), types[5])], names)
+                     *(pa.array(c, t) for c, t in zip(columns, types[1:6], strict=True)),
+                     pa.nulls(len(rows), types[6])], names)
         yield pa.RecordBatch.from_arrays(
             [pa.array([x], t) for x, t in zip(
-                [None, None, None, None, None, np.flatnonzero(held >= COMMON_IN_TASK)], types,
+                [None, None, None, None, None, None, np.flatnonzero(held >= COMMON_IN_TASK)], types,
                 strict=True)], names)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         sketch, "doc_id bigint, n_shingles bigint, digest binary, bitmap binary, "
-                "samples array<bigint>, common array<int>")
+                "samples array<bigint>, folded array<bigint>, common array<int>")
 
 
 def common_buckets(sketched: DataFrame) -> np.ndarray:
@@ -103,9 +109,10 @@ def common_buckets(sketched: DataFrame) -> np.ndarray:
 
 def leading_shingles(docs: DataFrame, shingle_words: int, similarity: tuple[int, int],
                      common: np.ndarray) -> DataFrame:
-    """(key, doc_id, group_id, n) for the shingles of which similar sets must share one.
+    """(key, doc_id, group_id, n, rare) for the shingles of which similar sets must share one.
 
-    Of n shingles these are the first n - ceil(similarity * n) + 1, common ones last.
+    Of n shingles these are the first n - ceil(similarity * n) + 1, common ones last; ``rare`` of the n
+    are not common.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
     of, whole = similarity
@@ -120,9 +127,9 @@ def leading_shingles(docs: DataFrame, shingle_words: int, similarity: tuple[int,
                 often = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1
                 keys = found[np.argsort(often, kind="stable")[:n + (-of * n) // whole + 1]]
                 same = [pa.array(np.full(len(keys), batch.column(c)[row].as_py(), "i8")) for c in (0, 2)]
+                sizes = [pa.array(np.full(len(keys), x, "i8")) for x in (n, n - int(often.sum()))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view("i8")), *same, pa.array(np.full(len(keys), n, "i8"))],
-                    ["key", "doc_id", "group_id", "n"])
+                    [pa.array(keys.view("i8")), *same, *sizes], ["key", "doc_id", "group_id", "n", "rare"])
 
     def gathered(batches):
         """Few large batches; a document has only some dozens of keys."""
@@ -137,7 +144,7 @@ def leading_shingles(docs: DataFrame, shingle_words: int, similarity: tuple[int,
             yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
     return docs.select("doc_id", "text", "group_id").mapInArrow(
-        gathered, "key bigint, doc_id bigint, group_id bigint, n bigint")
+        gathered, "key bigint, doc_id bigint, group_id bigint, n bigint, rare bigint")
 
 
 def links_among(pairs: DataFrame, sketched: DataFrame, docs: DataFrame, shingle_words: int,
@@ -171,37 +178,78 @@ def links_among(pairs: DataFrame, sketched: DataFrame, docs: DataFrame, shingle_
             .select("a", "b", "text_a", "text_b").mapInArrow(similar, "a bigint, b bigint"))
 
 
+def tiles(keys: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """The rows of those keys that documents of different groups share.
+
+    ``most`` bounds the shingles that a document has in common with any of another group: the leading
+    ones that no other group holds cannot be among them.
+    """
+    of, whole = similarity
+    several = (keys.groupBy("key").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
+               .where("low < high").select("key"))
+    return (keys.join(several, "key", "left_semi")
+            .withColumn("shared", F.count("*").over(Window.partitionBy("doc_id")))
+            .withColumn("most", F.expr(f"n - (n - ceil({of} * n / {whole}) + 1 - shared)")).drop("shared"))
+
+
+def _can_link(similarity: tuple[int, int]) -> str:
+    """Whether documents of ``n`` and ``m`` shingles can be similar enough, from both their bounds."""
+    of, whole = similarity
+    return f"{whole} * least(most, most_b) >= {of} * (n + m - least(most, most_b))"
+
+
+def pairs_with_one(keys: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Each document with one member of each of its keys, if that belongs to another group.
+
+    The member is the one with the fewest rare shingles, which in a large group of near copies is the
+    nearest to their common origin.
+    """
+    chosen = keys.groupBy("key").agg(F.min_by(
+        F.struct(F.col("doc_id").alias("b"), F.col("group_id").alias("h"), F.col("n").alias("m"),
+                 F.col("most").alias("most_b")),
+        F.struct("rare", F.xxhash64("key", "doc_id"))).alias("one")).select("key", "one.*")
+    return (keys.join(chosen, "key").where("group_id <> h").where(_can_link(similarity))
+            .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct())
+
+
 def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                    similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row: ``component_id`` is the smallest document id
     that links lead to.  ``similarity`` is a fraction, as (numerator, denominator)."""
-    of, whole = similarity
     stored = write_table(sketches(docs, shingle_words), "sketches")
     sketched = stored.where("doc_id is not null").drop("common")
     classes = write_table(sketched.where("digest is not null").groupBy("digest")
                           .agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
     single = sketched.join(classes, ["digest", "doc_id"], "left_semi")
 
-    sampled = single.select("doc_id", F.explode("samples").alias("sample"))
-    hubs = sampled.groupBy("sample").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top"))
-    stars = (sampled.join(hubs.where("b < top"), "sample").where("doc_id <> b")
-             .select(F.col("doc_id").alias("a"), "b").distinct())
-    first = write_table(links_among(stars, single, docs, shingle_words, similarity), "links")
-    groups = connected_components(first)
+    def linked(pairs: DataFrame) -> DataFrame:
+        return write_table(links_among(pairs, single, docs, shingle_words, similarity), "links")
+
+    def grouped(links: DataFrame) -> DataFrame:
+        groups = connected_components(links).withColumnRenamed("id", "doc_id")
+        return (classes.select("doc_id").join(groups, "doc_id", "left")
+                .select("doc_id", F.coalesce("component_id", "doc_id").alias("group_id")))
 
-    grouped = (classes.select("doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-               .select("doc_id", F.coalesce("component_id", "doc_id").alias("group_id")))
+    samples = single.select(F.explode("samples").alias("key"), "doc_id", F.col("doc_id").alias("group_id"),
+                            F.col("n_shingles").alias("n"), F.col("n_shingles").alias("most"),
+                            F.lit(0).alias("rare"))
+    links = linked(pairs_with_one(samples, similarity))
     keys = write_table(
-        leading_shingles(docs.select(F.col("doc_id").cast("bigint"), "text").join(grouped, "doc_id"),
+        leading_shingles(docs.select(F.col("doc_id").cast("bigint"), "text").join(grouped(links), "doc_id"),
                          shingle_words, similarity, common_buckets(stored)), "leading-shingles")
-    mixed = (keys.groupBy("key").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
-             .where("low < high").select("key"))
-    tiled = write_table(keys.join(mixed, "key", "left_semi"), "tiles")
-    pairs = (tiled.toDF("key", "a", "g", "n").join(tiled.toDF("key", "b", "h", "m"), "key")
-             .where(f"a < b and g <> h and {of} * greatest(n, m) <= {whole} * least(n, m)")
-             .select("a", "b").distinct())
-    links = first.unionByName(links_among(pairs, single, docs, shingle_words, similarity))
-    components = connected_components(links)
+    tiled = write_table(tiles(keys, similarity), "tiles")
+    links = links.unionByName(linked(pairs_with_one(tiled, similarity)))
+    tiled = write_table(tiles(tiled.drop("group_id", "most").join(grouped(links), "doc_id"), similarity), "tiles")
+    signed = tiled.join(single.select("doc_id", *(F.col("folded")[k].alias(f"bits{k}") for k in range(4))), "doc_id")
+    of, whole = similarity
+    differ = " + ".join(f"bit_count(bits{k} ^ other{k})" for k in range(4))
+    pairs = (signed.join(signed.select("key", F.col("doc_id").alias("b"), F.col("group_id").alias("h"),
+                                F.col("n").alias("m"), F.col("most").alias("most_b"),
+                                *(F.col(f"bits{k}").alias(f"other{k}") for k in range(4))), "key")
+             .where("doc_id < b and group_id <> h").where(_can_link(similarity))
+             .where(f"{whole + of} * ({differ}) <= {whole - of} * (n + m)")
+             .select(F.col("doc_id").alias("a"), "b").distinct())
+    components = connected_components(links.unionByName(linked(pairs)))
 
     return (sketched.join(classes.withColumnRenamed("doc_id", "id"), "digest", "left")
             .join(components, "id", "left")
