@@ -80,7 +80,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
         _field("length", F.octet_length("block").cast("string")), F.lit(END))
     (pages.join(known, ["page_id", "digest"], "left").withColumn("block", block)
      .select(F.concat(head, "block").alias("value"))
-     .write.option("lineSep", END + END).option("compression", "gzip").text(path))
+     .write.option("lineSep", END + END).option("compression", "gzip")
+     .option("zlib.compress.level", "BEST_SPEED").text(path))
 
 
 def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
