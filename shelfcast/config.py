@@ -29,9 +29,6 @@ class ForecastConfig:
     # spark.sql.shuffle.partitions.  Size it so one partition of the dense
     # panel (34 x shops rows per item) fits an executor task comfortably.
     panel_partitions: int | None = None
-    # Upper bound on distinct shops.  The shop list is inlined into every grid
-    # task, so it must stay small; shops form a fixed-size dimension.
-    max_grid_shops: int = 100_000
 
     @property
     def last_block(self) -> int:

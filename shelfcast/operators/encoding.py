@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.lookups import broadcast_if_within
+
 # Name of each encoding and the key columns it averages over.
 DEFAULT_ENCODINGS: dict[str, tuple[str, ...]] = {
     "shop_mean": ("shop_id",),
@@ -56,11 +58,8 @@ def attach_target_means(rows: DataFrame, is_fit: Column, label: str,
     Encodings whose key contains ``partition_key`` are window averages over the
     key of the fitting rows' labels: with the data partitioned by that key they
     need no join and no shuffle, and each window holds one item's rows only.
-    The others are keyed by bounded dimensions (shop, year, month), so their
-    small aggregates are broadcast-joined.  For panel rows the bound is proven
-    before this runs: the panel's shops were checked against the grid's shop
-    limit when the grid was built, and years and months come from the bounded
-    month counter.
+    The others are keyed by small dimensions (shop, year, month); their
+    aggregates are broadcast once their size has been checked.
     """
     fit_label = F.when(is_fit, F.col(label))
     out = rows
@@ -69,5 +68,5 @@ def attach_target_means(rows: DataFrame, is_fit: Column, label: str,
             out = out.withColumn(enc, F.avg(fit_label).over(Window.partitionBy(*keys)))
         else:
             means = rows.where(is_fit).groupBy(*keys).agg(F.avg(label).alias(enc))
-            out = out.join(F.broadcast(means), list(keys), "left")
+            out = out.join(broadcast_if_within(means), list(keys), "left")
     return out

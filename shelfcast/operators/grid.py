@@ -1,8 +1,7 @@
 """The dense (month, shop, item) panel skeleton and zero filling.
 
-The grid is generated, never joined: every item row is expanded with the list
-of shops (a scalar subquery over a fixed-size dimension, so it is inlined into
-each task) and the month counter.  The item keys come from the monthly
+Every item row is joined to the shops, chunk by chunk, and expanded with the
+month counter.  The item keys come from the monthly
 aggregate after it has been hash-partitioned by item.  The dense rows are
 hash-partitioned by item once, right before the densifying aggregate, so that
 aggregate and every later window keyed by item (or by shop and item) share one
@@ -13,35 +12,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.lookups import MAX_BROADCAST_ROWS, broadcast_if_within
+from shelfcast.session import write_table
 
-def distinct_array(df: DataFrame, key: str, max_size: int) -> Column:
-    """A scalar-subquery column holding the sorted distinct values of ``key``.
-
-    Fails at run time when there are more than ``max_size`` values, since the
-    array is inlined into every task that uses it.
-    """
-    values = F.sort_array(F.collect_set(key))
-    guarded = F.when(F.size(values) <= max_size, values).otherwise(
-        F.raise_error(F.lit(f"more than {max_size} distinct {key} values for the grid")))
-    return df.agg(guarded.alias(key)).scalar()
+SHOP_CHUNKS = 16
 
 
 def key_grid(sparse_by_item: DataFrame, n_blocks: int, block: str = "date_block_num",
              shop: str = "shop_id", item: str = "item_id",
-             max_shops: int = 100_000) -> DataFrame:
+             max_broadcast_shops: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Every block 0..n_blocks-1 x every shop x every item of ``sparse_by_item``.
 
-    ``sparse_by_item`` should already be hash-partitioned by ``item``; the grid
-    then inherits that partitioning.
+    Shops are spread over ``SHOP_CHUNKS`` chunks, and every item meets every chunk.  Up to
+    ``max_broadcast_shops`` shops are broadcast; with ``sparse_by_item`` hash-partitioned by ``item``
+    the grid then inherits that partitioning.  More shops are joined by a shuffle on the chunk.  The
+    shops are stored once, so counting them does not run the input again.
     """
-    shops = distinct_array(sparse_by_item, shop, max_shops)
-    items = sparse_by_item.select(item).distinct()
-    return (items
-            .select(F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias(block), item)
-            .select(block, F.explode(shops).alias(shop), item))
+    shops = write_table(sparse_by_item.select(shop).distinct().select(
+        F.pmod(F.xxhash64(shop), F.lit(SHOP_CHUNKS)).cast("int").alias("chunk"), shop), "panel_shops")
+    chunks = F.sequence(F.lit(0), F.lit(SHOP_CHUNKS - 1))
+    items = sparse_by_item.select(item).distinct().select(item, F.explode(chunks).alias("chunk"))
+    return (items.join(broadcast_if_within(shops, max_broadcast_shops), "chunk")
+            .select(F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias(block), shop, item))
 
 
 def densify(sparse_by_item: DataFrame, grid: DataFrame, keys: Sequence[str],

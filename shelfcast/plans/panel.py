@@ -79,21 +79,20 @@ def monthly_sales(sales: DataFrame, items: DataFrame, requests: DataFrame) -> Da
 
 
 def monthly_by_item(monthly: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
-    """The monthly rows within the panel's months, hash-partitioned by item.
+    """The monthly rows, hash-partitioned by item.
 
     An explicit partition count is never coalesced by adaptive execution, so
     the dense grid built on these partitions keeps its parallelism.
     """
     spark = monthly.sparkSession
     n = shuffle_partitions(spark, config.panel_partitions)
-    in_range = monthly.where(F.col("date_block_num").between(0, config.last_block))
-    return in_range.repartition(n, "item_id")
+    return monthly.repartition(n, "item_id")
 
 
 def panel_key_grid(monthly: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Every month x every shop x every item of the monthly aggregate."""
     by_item = monthly_by_item(monthly, config)
-    return key_grid(by_item, config.n_blocks, max_shops=config.max_grid_shops)
+    return key_grid(by_item, config.n_blocks)
 
 
 def co_partitioned_by_item(spark: SparkSession) -> bool:
@@ -108,12 +107,14 @@ def co_partitioned_by_item(spark: SparkSession) -> bool:
 def build_panel(monthly: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Dense panel: one row per grid key, zero-filled, with ``year`` and ``month``.
 
-    Empty months get 0 in every value, the category included.  The result is
-    hash-partitioned by item.
+    Empty months get 0 in every value, the category included.  A shop or item
+    that sold only outside the panel's months has rows too, all of them empty.
+    The result is hash-partitioned by item.
     """
     spark = monthly.sparkSession
     by_item = monthly_by_item(monthly, config)
-    grid = key_grid(by_item, config.n_blocks, max_shops=config.max_grid_shops)
+    grid = key_grid(by_item, config.n_blocks)
+    by_item = by_item.where(F.col("date_block_num").between(0, config.last_block))
     if co_partitioned_by_item(spark):
         dense = densify_by_join(by_item, grid, PANEL_KEYS, PANEL_VALUES)
     else:

@@ -9,6 +9,7 @@ from shelfcast.config import ForecastConfig
 from shelfcast.operators.encoding import attach_target_means
 from shelfcast.operators.impute import fill_group_median, fill_mean
 from shelfcast.operators.stats import box_summary, joint_bins, pairwise_correlations
+from shelfcast.operators.grid import key_grid
 from shelfcast.plans import features as feat
 from shelfcast.plans import matrices as mx
 from shelfcast.plans import panel as pn
@@ -83,6 +84,20 @@ def test_requests_filter_each_key_separately_and_grid(spark):
     assert sorted(tuple(r) for r in grid.collect()) == [(0, 1, 20), (1, 1, 20), (2, 1, 20)]
 
 
+def test_grid_holds_shops_that_sold_outside_its_months_only(spark):
+    sales = sales_df(spark, [(0, 1, 10, 5.0, 1), (34, 2, 10, 5.0, 1)])
+    monthly = pn.monthly_sales(sales, items_df(spark, [(10, 1)]), requests_df(spark, [(1, 10), (2, 10)]))
+    panel = pn.build_panel(monthly, ForecastConfig(n_blocks=2)).collect()
+    assert sorted((r["date_block_num"], r["shop_id"], r["item_cnt"]) for r in panel) == [
+        (0, 1, 1), (0, 2, 0), (1, 1, 0), (1, 2, 0)]
+
+
+def test_grid_is_the_same_with_shops_too_many_to_broadcast(spark):
+    rows = spark.createDataFrame([(s, 10 * s % 70) for s in range(1, 40)], "shop_id bigint, item_id bigint")
+    few, many = (key_grid(rows, 2, max_broadcast_shops=n).collect() for n in (100, 5))
+    assert len(few) == 2 * 39 * 7 and sorted(few) == sorted(many)
+
+
 def test_sale_of_unknown_item_leaves_no_monthly_row(spark):
     sales = sales_df(spark, [(0, 1, 10, 5.0, 1), (0, 1, 99, 5.0, 1)])
     monthly = pn.monthly_sales(sales, items_df(spark, [(10, 1)]),
