@@ -109,10 +109,10 @@ def common_buckets(sketched: DataFrame) -> np.ndarray:
 
 def leading_shingles(docs: DataFrame, shingle_words: int, similarity: tuple[int, int],
                      common: np.ndarray) -> DataFrame:
-    """(key, doc_id, group_id, n, rare) for the shingles of which similar sets must share one.
+    """(key, doc_id, group_id, n, rare, reach) for the shingles of which similar sets must share one.
 
     Of n shingles these are the first n - ceil(similarity * n) + 1, common ones last; ``rare`` of the n
-    are not common.
+    are not common, and ``reach`` is the place of the last leading one in the order of all shingles.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
     of, whole = similarity
@@ -125,11 +125,12 @@ def leading_shingles(docs: DataFrame, shingle_words: int, similarity: tuple[int,
                     continue
                 at = (found >> np.uint64(64 - COMMON_BITS)).astype(np.int64)
                 often = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1
-                keys = found[np.argsort(often, kind="stable")[:n + (-of * n) // whole + 1]]
+                first = np.argsort(often, kind="stable")[:n + (-of * n) // whole + 1]
+                keys, reach = found[first], int(often[first[-1]]) << 62 | int(found[first[-1]]) >> 2
                 same = [pa.array(np.full(len(keys), batch.column(c)[row].as_py(), "i8")) for c in (0, 2)]
-                sizes = [pa.array(np.full(len(keys), x, "i8")) for x in (n, n - int(often.sum()))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view("i8")), *same, *sizes], ["key", "doc_id", "group_id", "n", "rare"])
+                sizes = [pa.array(np.full(len(keys), x, "i8")) for x in (n, n - int(often.sum()), reach)]
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), *same, *sizes],
+                                                 ["key", "doc_id", "group_id", "n", "rare", "reach"])
 
     def gathered(batches):
         """Few large batches; a document has only some dozens of keys."""
@@ -144,7 +145,7 @@ def leading_shingles(docs: DataFrame, shingle_words: int, similarity: tuple[int,
             yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
     return docs.select("doc_id", "text", "group_id").mapInArrow(
-        gathered, "key bigint, doc_id bigint, group_id bigint, n bigint, rare bigint")
+        gathered, "key bigint, doc_id bigint, group_id bigint, n bigint, rare bigint, reach bigint")
 
 
 def links_among(pairs: DataFrame, sketched: DataFrame, docs: DataFrame, shingle_words: int,
@@ -181,8 +182,9 @@ def links_among(pairs: DataFrame, sketched: DataFrame, docs: DataFrame, shingle_
 def tiles(keys: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """The rows of those keys that documents of different groups share.
 
-    ``most`` bounds the shingles that a document has in common with any of another group: the leading
-    ones that no other group holds cannot be among them.
+    ``most`` bounds the shingles that a document has in common with those of other groups whose leading
+    ones reach as far in the common order, up to ``reach``, or farther: they would lead with its leading
+    shingles too, so the ones that no other group leads with are not shared.
     """
     of, whole = similarity
     several = (keys.groupBy("key").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
@@ -193,9 +195,12 @@ def tiles(keys: DataFrame, similarity: tuple[int, int]) -> DataFrame:
 
 
 def _can_link(similarity: tuple[int, int]) -> str:
-    """Whether documents of ``n`` and ``m`` shingles can be similar enough, from both their bounds."""
+    """Whether documents of ``n`` and ``m`` shingles can be similar enough: the bound of the one whose
+    leading shingles reach less far holds for both."""
     of, whole = similarity
-    return f"{whole} * least(most, most_b) >= {of} * (n + m - least(most, most_b))"
+    shared = ("least(n, m, case when reach < reach_b then most when reach > reach_b then most_b "
+              "else greatest(most, most_b) end)")
+    return f"{whole} * {shared} >= {of} * (n + m - {shared})"
 
 
 def pairs_with_one(keys: DataFrame, similarity: tuple[int, int]) -> DataFrame:
@@ -206,7 +211,7 @@ def pairs_with_one(keys: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """
     chosen = keys.groupBy("key").agg(F.min_by(
         F.struct(F.col("doc_id").alias("b"), F.col("group_id").alias("h"), F.col("n").alias("m"),
-                 F.col("most").alias("most_b")),
+                 F.col("most").alias("most_b"), F.col("reach").alias("reach_b")),
         F.struct("rare", F.xxhash64("key", "doc_id"))).alias("one")).select("key", "one.*")
     return (keys.join(chosen, "key").where("group_id <> h").where(_can_link(similarity))
             .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct())
@@ -232,7 +237,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     samples = single.select(F.explode("samples").alias("key"), "doc_id", F.col("doc_id").alias("group_id"),
                             F.col("n_shingles").alias("n"), F.col("n_shingles").alias("most"),
-                            F.lit(0).alias("rare"))
+                            F.lit(0).alias("rare"), F.lit(0).alias("reach"))
     links = linked(pairs_with_one(samples, similarity))
     keys = write_table(
         leading_shingles(docs.select(F.col("doc_id").cast("bigint"), "text").join(grouped(links), "doc_id"),
@@ -244,7 +249,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     of, whole = similarity
     differ = " + ".join(f"bit_count(bits{k} ^ other{k})" for k in range(4))
     pairs = (signed.join(signed.select("key", F.col("doc_id").alias("b"), F.col("group_id").alias("h"),
-                                F.col("n").alias("m"), F.col("most").alias("most_b"),
+                                F.col("n").alias("m"), F.col("most").alias("most_b"), F.col("reach").alias("reach_b"),
                                 *(F.col(f"bits{k}").alias(f"other{k}") for k in range(4))), "key")
              .where("doc_id < b and group_id <> h").where(_can_link(similarity))
              .where(f"{whole + of} * ({differ}) <= {whole - of} * (n + m)")

@@ -63,6 +63,16 @@ def test_groups_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts, 4, 85, 100)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_longer_copies_join_their_original(spark, seed):
+    """All copies in one task, so that the shingles they share count as common."""
+    rng = random.Random(seed)
+    original = prose(rng, 93)
+    texts = [(0, original)] + [(k, f"{original} {prose(rng, 10)}") for k in range(1, 51)]
+    found = similar_groups(table(spark, texts).coalesce(1), 4, (85, 100)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts, 4, 85, 100)
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = near_copies()
     stays = {r.doc_id for r in one_of_each_group(table(spark, texts)).collect()}
