@@ -163,7 +163,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 [*batch.columns[:3], pa.array(words), pa.array(covered)],
                 ["doc_id", "version", "item", "item_words", "covered"])
 
-    return (texts.join(pairs.join(items.withColumnRenamed("text", "item_text"), "item"), ["doc_id", "version"])
+    sought = pairs.join(items.withColumnRenamed("text", "item_text"), "item").withColumnsRenamed(
+        {"doc_id": "_id", "version": "_version"})
+    return (texts.join(sought, texts["doc_id"].eqNullSafe(sought["_id"]) & (texts["version"] == sought["_version"]))
             .select("doc_id", "version", "item", "text", "item_text")
             .mapInArrow(tile, "doc_id bigint, version bigint, item bigint, item_words bigint, covered bigint")
             .where((F.col("item_words") > 0) & (whole * F.col("covered") >= of * F.col("item_words")))

@@ -9,8 +9,9 @@ Large groups of near copies are joined first, through one member per shared shin
 pair documents that are not yet known to belong together.
 
 A null or empty text, or one without words, has an empty set and is linked with nothing.  Texts with
-fewer words than a shingle have one shingle.  Rows that repeat a document id all keep their row; their
-texts count as texts of one document.  An empty table gives no rows.  Other columns are ignored.
+fewer words than a shingle have one shingle.  A document is an id with a text: rows that repeat both are
+one document, different texts under one id or without an id are several.  All rows keep their row.  An
+empty table gives no rows.  Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
@@ -33,6 +34,11 @@ COMMON_BITS = 24
 COMMON_IN_TASK = 4
 
 
+def _identity() -> Column:
+    """One number for a document's id and text, also where the id is null."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")))
+
+
 def _bitmap(found: np.ndarray) -> bytes:
     """One bit per hash bucket, set when an odd number of shingles falls into it; the number of
     buckets is the power of two from the set's size on."""
@@ -58,7 +64,8 @@ def least_difference(x: bytes, y: bytes) -> int:
 
 
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per document the size, digest, bitmap, folded bitmap and four sample shingles of its set.
+    """Per document the size, digest, bitmap, folded bitmap and four sample shingles of its set, and
+    ``named``, its id in the corpus.
 
     Each task adds a row without document id whose ``common`` lists the hash buckets of shingles that
     several of its documents hold.
@@ -66,9 +73,9 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     def sketch(batches):
         held = np.zeros(1 << COMMON_BITS, np.uint8)
-        names = ["doc_id", "n_shingles", "digest", "bitmap", "samples", "folded", "common"]
+        names = ["doc_id", "n_shingles", "digest", "bitmap", "samples", "folded", "common", "named"]
         types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()),
-                 pa.list_(pa.int64()), pa.list_(pa.int32())]
+                 pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int64()]
         quarters = np.array([0, 1 << 62, 2 << 62, 3 << 62], np.uint64)
         for batch in batches:
             rows = []
@@ -86,15 +93,15 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)),
                      *(pa.array(c, t) for c, t in zip(columns, types[1:6], strict=True)),
-                     pa.nulls(len(rows), types[6])], names)
+                     pa.nulls(len(rows), types[6]), batch.column(2).take(pa.array(row))], names)
         yield pa.RecordBatch.from_arrays(
             [pa.array([x], t) for x, t in zip(
-                [None, None, None, None, None, None, np.flatnonzero(held >= COMMON_IN_TASK)], types,
-                strict=True)], names)
+                [None, None, None, None, None, None, np.flatnonzero(held >= COMMON_IN_TASK), None],
+                types, strict=True)], names)
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+    return docs.select("doc_id", "text", "named").mapInArrow(
         sketch, "doc_id bigint, n_shingles bigint, digest binary, bitmap binary, "
-                "samples array<bigint>, folded array<bigint>, common array<int>")
+                "samples array<bigint>, folded array<bigint>, common array<int>, named bigint")
 
 
 def common_buckets(sketched: DataFrame) -> np.ndarray:
@@ -170,7 +177,7 @@ def links_among(pairs: DataFrame, sketched: DataFrame, docs: DataFrame, shingle_
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     sized = sketched.select("doc_id", "n_shingles", "bitmap")
-    text = docs.select(F.col("doc_id").cast("bigint"), "text")
+    text = docs.select("doc_id", "text")
     likely = (pairs.join(sized.toDF("a", "n", "x"), "a").join(sized.toDF("b", "m", "y"), "b")
               .where(f"{of} * greatest(n, m) <= {whole} * least(n, m)")
               .select("a", "b", "n", "m", "x", "y").mapInArrow(possible, "a bigint, b bigint"))
@@ -217,14 +224,18 @@ def pairs_with_one(keys: DataFrame, similarity: tuple[int, int]) -> DataFrame:
             .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct())
 
 
-def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                   similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row: ``component_id`` is the smallest document id
-    that links lead to.  ``similarity`` is a fraction, as (numerator, denominator)."""
+def document_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                    similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
+    """(identity, doc_id, n_shingles, first) for every row: ``first`` has the ``doc_id`` and ``identity`` of
+    the document with the smallest id that links lead to; null ids come last.  ``similarity`` is a
+    fraction, as (numerator, denominator)."""
+    docs = docs.select(_identity().alias("doc_id"), "text", F.col("doc_id").cast("bigint").alias("named"))
     stored = write_table(sketches(docs, shingle_words), "sketches")
     sketched = stored.where("doc_id is not null").drop("common")
+    in_order = F.struct(F.col("named").isNull().alias("unnamed"), F.col("named").alias("doc_id"),
+                        F.col("doc_id").alias("identity"))
     classes = write_table(sketched.where("digest is not null").groupBy("digest")
-                          .agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
+                          .agg(F.min("doc_id").alias("doc_id"), F.min(in_order).alias("first")), "distinct-sets")
     single = sketched.join(classes, ["digest", "doc_id"], "left_semi")
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -240,7 +251,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                             F.lit(0).alias("rare"), F.lit(0).alias("reach"))
     links = linked(pairs_with_one(samples, similarity))
     keys = write_table(
-        leading_shingles(docs.select(F.col("doc_id").cast("bigint"), "text").join(grouped(links), "doc_id"),
+        leading_shingles(docs.select("doc_id", "text").join(grouped(links), "doc_id"),
                          shingle_words, similarity, common_buckets(stored)), "leading-shingles")
     tiled = write_table(tiles(keys, similarity), "tiles")
     links = links.unionByName(linked(pairs_with_one(tiled, similarity)))
@@ -254,18 +265,26 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
              .where("doc_id < b and group_id <> h").where(_can_link(similarity))
              .where(f"{whole + of} * ({differ}) <= {whole - of} * (n + m)")
              .select(F.col("doc_id").alias("a"), "b").distinct())
-    components = connected_components(links.unionByName(linked(pairs)))
+    members = classes.join(write_table(grouped(links.unionByName(linked(pairs))), "groups"), "doc_id")
+    firsts = write_table(members.groupBy("group_id").agg(F.min("first").alias("first")), "first-of-groups")
+    return (sketched.join(members.select("digest", "group_id"), "digest", "left").join(firsts, "group_id", "left")
+            .select(F.col("doc_id").alias("identity"), F.col("named").alias("doc_id"), "n_shingles",
+                    F.coalesce("first", in_order).alias("first")))
 
-    return (sketched.join(classes.withColumnRenamed("doc_id", "id"), "digest", "left")
-            .join(components, "id", "left")
-            .select("doc_id", "n_shingles",
-                    F.coalesce("component_id", "id", "doc_id").alias("component_id")))
+
+def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                   similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row: ``component_id`` is the smallest document id
+    that links lead to, null if none of the documents has an id."""
+    return document_groups(docs, shingle_words, similarity).select(
+        "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group the one with the smallest id stays."""
-    first = similar_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(first, docs["doc_id"] == first["_id"], "left_semi").dropDuplicates(["doc_id"])
+    first = document_groups(docs).where("identity = first.identity").select("identity").distinct()
+    return (docs.withColumn("identity", _identity()).join(first, "identity", "left_semi")
+            .dropDuplicates(["identity"]).drop("identity"))
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

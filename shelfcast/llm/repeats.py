@@ -180,8 +180,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, version, spans): where strings of ``length`` bytes start that also start elsewhere.
 
     ``spans`` are (low, high) ranges of byte positions, in no order; texts without any have no row.
+    A null id is taken as 0, for equal texts have equal spans.
     """
-    texts = identified(docs)
+    texts = identified(docs).fillna(0, "doc_id")
     runs = write_table(text_runs(texts, length), "text-runs")
     again = runs.groupBy("key").agg(F.sum("places").alias("n")).where("n > 1").select("key")
     shared = write_table(runs.join(again, "key", "left_semi"), "shared-runs")
@@ -234,7 +235,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     [batch.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in numbers)],
                     ["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    rows = (docs.join(spans, (docs["doc_id"].cast("bigint") == spans["_id"])
+    rows = (docs.join(spans, (F.coalesce(docs["doc_id"].cast("bigint"), F.lit(0)) == spans["_id"])
                       & (F.xxhash64(text) == spans["_version"]), "left")
             .select(F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row"),
                     text.cast("binary").alias("text"), "_spans"))

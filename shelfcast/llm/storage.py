@@ -31,7 +31,7 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def keep_versions(docs: DataFrame, versions: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows of ``docs`` whose id and text are among ``versions`` (doc_id, version), or with
-    ``left_anti`` those that are not."""
+    ``left_anti`` those that are not; a null id equals another."""
     some = versions.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
     version = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    return docs.join(some, (docs["doc_id"].cast("bigint") == some["_id"]) & (version == some["_version"]), how)
+    return docs.join(some, docs["doc_id"].cast("bigint").eqNullSafe(some["_id"]) & (version == some["_version"]), how)

@@ -80,6 +80,20 @@ def test_one_document_of_each_group_stays(spark):
     assert one_of_each_group(table(spark, [])).count() == 0
 
 
+def test_texts_that_share_an_id_or_have_none_are_documents_of_their_own(spark):
+    rng = random.Random(3)
+    a, b, c, d = (prose(rng, 200) for _ in range(4))
+    item = " ".join(d.split()[50:90])
+    docs = table(spark, [(1, a), (1, b), (None, c), (None, d), (None, c), (2, f"{c} more"), (None, "")])
+    assert Counter((r.doc_id, r.component_id) for r in similar_groups(docs).collect()) == {
+        (1, 1): 2, (None, 2): 2, (2, 2): 1, (None, None): 2}
+    stays = Counter((r.doc_id, r.text) for r in one_of_each_group(docs).collect())
+    assert stays == Counter([(1, a), (1, b), (2, f"{c} more"), (None, d), (None, "")])
+    items = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    assert decontaminate.without_contamination(docs, items).count() == 6
+    assert {r.text for r in repeats.without_repeats(docs).collect()} == {a, b, "", " more", d}
+
+
 @pytest.mark.parametrize("depth", [1, 3, 9])
 def test_suffix_array_orders_and_finds_repeats(depth):
     rng = random.Random(depth)
