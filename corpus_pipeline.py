@@ -25,8 +25,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the passages of 400 bytes or more that occur more than once."""
-    return without_repeats(docs)
+    """All documents, without the passages of over 50 words, or of 400 bytes or more, that occur more than once."""
+    return without_repeats(docs, words=51)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ compared, by suffix arrays over the texts of whole keys.  Keys with very many di
 those at the edge of a passage that a large part of the corpus holds, are spread out string by string
 and counted by digest, so no task gathers more than a bounded number of runs.
 
+Passages can also be measured in words.  Each word then becomes a few letters made from its hash, and the
+same search runs over those; case and the kind of white space between words do not matter there.
+
 A null text is an empty one; texts shorter than ``length`` bytes stay whole.  Repeated rows are
 copies of each other.  An empty table gives no rows.
 """
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.shingles import mix, over_windows, prefix_sums, text_blocks
+from shelfcast.llm.shingles import WHITE, mix, over_windows, prefix_sums, text_blocks, word_hashes
 from shelfcast.llm.storage import documents, identified
 from shelfcast.llm.suffix_array import repeated_positions
 from shelfcast.session import write_table
@@ -30,6 +33,7 @@ SUBSTRING = 64
 LONGEST_RUN = 1024
 RUNS_PER_KEY = 4096
 BYTES_PER_ARRAY = 1 << 21
+LETTERS = 6
 
 _CODE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -176,13 +180,27 @@ def _repeats_by_digest(runs: DataFrame, length: int) -> DataFrame:
             .select("key", "digest", "low", (F.col("low") + 1).alias("high")))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def words_as_letters(texts: DataFrame) -> DataFrame:
+    """The same texts with ``LETTERS`` ASCII characters for each word, 42 bits of its hash."""
+
+    def code(batches):
+        for batch in batches:
+            for row, data, offsets in text_blocks(batch.column(2)):
+                words, bounds = word_hashes(data, offsets)
+                letters = words.view("u1").reshape(-1, 8)[:, :LETTERS] & 127
+                coded = pa.StringArray.from_buffers(
+                    len(bounds) - 1, pa.py_buffer((bounds * LETTERS).astype("i4")), pa.py_buffer(letters.tobytes()))
+                same = [batch.column(c).slice(row, len(coded)) for c in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*same, coded], ["doc_id", "version", "text"])
+
+    return texts.mapInArrow(code, "doc_id bigint, version bigint, text string")
+
+
+def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, version, spans): where strings of ``length`` bytes start that also start elsewhere.
 
     ``spans`` are (low, high) ranges of byte positions, in no order; texts without any have no row.
-    A null id is taken as 0, for equal texts have equal spans.
     """
-    texts = identified(docs).fillna(0, "doc_id")
     runs = write_table(text_runs(texts, length), "text-runs")
     again = runs.groupBy("key").agg(F.sum("places").alias("n")).where("n > 1").select("key")
     shared = write_table(runs.join(again, "key", "left_semi"), "shared-runs")
@@ -211,21 +229,45 @@ def covered_stretches(low: np.ndarray, high: np.ndarray, length: int) -> tuple[n
     return low[new], high[last]
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def _word_stretches(text: bytes, low: np.ndarray, high: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The (begin, end) bytes in ``text`` of repeated passages, from the spans of their letters."""
+    low, high = -(-low // LETTERS), -(-high // LETTERS)
+    whole = low < high
+    first, last = covered_stretches(low[whole], high[whole], words)
+    begins, ends = _stretches(~WHITE[np.frombuffer(text, np.uint8)])
+    return begins[first], ends[last - 1]
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """(row, kept, n_bytes, n_removed, n_spans): ``row`` has the columns of ``docs`` but the text, and
-    ``kept`` is what stays of that, as bytes."""
-    spans = repeated_spans(docs, length).toDF("_id", "_version", "_spans")
+    ``kept`` is what stays of that, as bytes.
+
+    With ``words``, repeated passages of so many words go as well, however short.  A null id is taken as 0,
+    for equal texts have equal spans.
+    """
+    texts = identified(docs).fillna(0, "doc_id")
+    spans = repeated_spans(texts, length).withColumnRenamed("spans", "_spans")
+    if words:
+        spans = spans.join(repeated_spans(words_as_letters(texts), words * LETTERS)
+                           .withColumnRenamed("spans", "_letters"), ["doc_id", "version"], "full")
+    else:
+        spans = spans.withColumn("_letters", F.lit(None).cast(spans.schema["_spans"].dataType))
+    spans = spans.withColumnsRenamed({"doc_id": "_id", "version": "_version"})
     text = F.coalesce("text", F.lit(""))
 
     def remove(batches):
         for batch in batches:
             rows = []
             for row in range(batch.num_rows):
-                text, spans = batch.column(1)[row].as_py(), batch.column(2)[row]
+                text, found = batch.column(1)[row].as_py(), []
+                for spans, of_words in ((batch.column(2)[row], False), (batch.column(3)[row], True)):
+                    if spans.is_valid:
+                        low, high = (spans.values.field(k).to_numpy() for k in ("low", "high"))
+                        found.append(_word_stretches(text, low, high, words) if of_words
+                                     else covered_stretches(low, high, length))
                 kept, begin, end = text, (), ()
-                if spans.is_valid:
-                    begin, end = covered_stretches(
-                        spans.values.field("low").to_numpy(), spans.values.field("high").to_numpy(), length)
+                if found:
+                    begin, end = covered_stretches(*map(np.concatenate, zip(*found, strict=True)), 1)
                     kept = b"".join(text[a:b] for a, b in zip(
                         [0, *end.tolist()], [*begin.tolist(), len(text)], strict=True))
                 rows.append((kept, len(text), len(text) - len(kept), len(begin)))
@@ -238,19 +280,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     rows = (docs.join(spans, (F.coalesce(docs["doc_id"].cast("bigint"), F.lit(0)) == spans["_id"])
                       & (F.xxhash64(text) == spans["_version"]), "left")
             .select(F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row"),
-                    text.cast("binary").alias("text"), "_spans"))
+                    text.cast("binary").alias("text"), "_spans", "_letters"))
     return rows.mapInArrow(remove, f"row {rows.schema['row'].dataType.simpleString()}, kept binary, "
                                    "n_bytes bigint, n_removed bigint, n_spans bigint")
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from the texts; ``n_chars``, if there, is counted anew.
+def without_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
+    """``docs`` with repeated passages of 400 bytes, or of ``words`` words if given, cut from the texts;
+    ``n_chars``, if there, is counted anew.
 
     A character that a cut leaves incomplete becomes a replacement character.
     """
     text = F.make_valid_utf8(F.col("kept").cast("string"))
     new = {"text": text, "n_chars": F.char_length(text).cast("bigint")}
-    return remove_repeats(docs).select(*(
+    return remove_repeats(docs, words=words).select(*(
         new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 

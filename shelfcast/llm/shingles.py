@@ -9,10 +9,10 @@ import pyarrow as pa
 
 _R = 0x9E3779B97F4A7C13
 _MASK = (1 << 64) - 1
-_WHITE = np.zeros(256, bool)
-_WHITE[[0x20, *range(0x09, 0x0E)]] = True
+WHITE = np.zeros(256, bool)
+WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE[_WHITE] = 0
+_BYTE[WHITE] = 0
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 WITHOUT_MARKS = _BYTE.copy()
 WITHOUT_MARKS[[c for c in range(33, 127) if not chr(c).isalnum()]] = 0
@@ -86,7 +86,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = _BYTE
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    word = ~_WHITE[data]
+    word = ~WHITE[data]
     begins = word.copy()
     begins[1:] &= ~word[:-1]
     firsts = offsets[:-1][offsets[:-1] < offsets[1:]]

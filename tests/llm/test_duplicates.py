@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shelfcast.llm import decontaminate, repeats
 from shelfcast.llm.jaccard_join import one_of_each_group, similar_groups
 from shelfcast.llm.suffix_array import repeated_positions, suffix_order
@@ -147,6 +148,16 @@ def test_texts_without_repeats_keep_their_columns(spark):
     assert repeats.without_repeats(table(spark, [])).count() == 0
 
 
+def test_passages_of_over_fifty_words_go_however_short(spark):
+    rng = random.Random(5)
+    long, short = (" ".join(rng.choice("abcdefgh") + str(rng.randrange(99)) for _ in range(n)) for n in (51, 50))
+    wide = "é" * 200
+    docs = table(spark, [(k, f"{k}a {long} {k}b {short} c{k} {wide} {k}d") for k in (1, 2)] + [(3, None)])
+    kept = {r.doc_id: r.text for r in corpus_pipeline.repeated_passages(spark, docs, "").collect()}
+    assert {k: t.split() for k, t in kept.items()} == {
+        3: [], **{k: f"{k}a {k}b {short} c{k}{k}d".split() for k in (1, 2)}}
+
+
 def brute_tiles(text, item, least):
     text, item, covered = list(text), list(item), 0
     while True:
