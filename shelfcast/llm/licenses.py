@@ -5,7 +5,8 @@ when they share one of eight MinHash values, a band each.  Windows start so dens
 within a sixteenth of its length of any notice; a notice that keeps four fifths of its shingles then
 has a Jaccard similarity of at least 0.58 with that window and meets it with a probability of more
 than 0.999, an unchanged one almost surely.  The share of the notice's shingles that the window and
-its surroundings hold is then counted exactly.
+its surroundings hold is then counted exactly.  Relatives share most of their words, so where several
+notices match at one place, only the one with the most shingles there counts.
 
 Case and punctuation at the end of words do not matter.  Null, empty and short texts hold no notice.
 Repeated rows are reported each.  An empty table gives no rows.  Other columns are ignored.
@@ -33,25 +34,67 @@ CONTAINMENT = 0.8
 BANDS = 8
 SEEDS = np.random.default_rng(5).integers(1, 1 << 63, BANDS, dtype=np.uint64)
 
-#: Usual notices by SPDX identifier: one-line statements and the openings of the standard headers.
+_GNU = (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+        ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+        ("AGPL-3.0", "Affero General", "3"))
+_CC = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+       ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+       ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met:")
+_BSD_TWO = (f"{_BSD} 1. Redistributions of source code must retain the above copyright notice, this list of "
+            "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+            "copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+            "other materials provided with the distribution.")
+_BSD_END = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+
+#: Usual notices by SPDX identifier: one-line statements, standard headers and the titles of full texts.
 NOTICES = (
+    *((name, f"is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public "
+             f"License as published by the Free Software Foundation, either version {version} of the License")
+      for name, kind, version in _GNU),
+    *((name, f"licensed under the GNU {kind} Public License, version {version}.") for name, kind, version in _GNU),
+    ("GPL-2.0", "under the terms of the GNU General Public License version 2 as published by the Free Software "
+                "Foundation"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short, _ in _CC),
+    *((f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {long} 4.0 International License.")
+      for short, long in _CC),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+                "neighboring rights to this software to the public domain worldwide."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. "
                    "You may obtain a copy of the License at"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, "
-                     "are permitted provided that the following conditions are met:"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "is free software: you can redistribute it and/or modify it under the terms of the "
-                "GNU General Public License as published by the Free Software Foundation, "
-                "either version 3 of the License"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); "
+                "you may not use this file except in compliance with the License. "
+                "You may obtain a copy of the License at"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("BSD-3-Clause", _BSD),
+    ("BSD-2-Clause", f"{_BSD_TWO} {_BSD_END}"),
+    ("BSD-3-Clause", f"{_BSD_TWO} 3. Neither the name of the copyright holder nor the names of its contributors may "
+                     "be used to endorse or promote products derived from this software without specific prior "
+                     f"written permission. {_BSD_END}"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                "software and accompanying documentation covered by this license"),
+    ("BUSL-1.1", "Licensed under the Business Source License 1.1"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License v1.0 which accompanies this distribution, and is available at"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0 which is available at"),
 )
 
 
@@ -100,7 +143,7 @@ class NoticeIndex:
     def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str, int, float]]:
         """(text, licence, first word, containment) of the licences in the texts of ``data``."""
         shingles, bounds = _shingles(data, offsets)
-        found: dict[tuple[int, str], tuple[float, int]] = {}
+        matches = {}
         for notice, at in self.candidates(shingles):
             wanted = self.shingles[notice]
             beside = len(wanted) // 8
@@ -110,11 +153,21 @@ class NoticeIndex:
                 high = min(bounds[text + 1] - SHINGLE_WORDS + 1, at + len(wanted) + beside)
                 if low < high:
                     held = np.isin(shingles[low:high], wanted)
-                    share = len(np.unique(shingles[low:high][held])) / len(wanted)
-                    if share >= CONTAINMENT:
-                        match = share, int(bounds[text] - low - held.argmax())
-                        key = text, self.names[notice]
-                        found[key] = max(found.get(key, match), match)
+                    count = len(np.unique(shingles[low:high][held]))
+                    if count / len(wanted) >= CONTAINMENT:
+                        places = np.flatnonzero(held) + low
+                        matches[notice, text, int(places[0]), int(places[-1])] = count, places
+        found: dict[tuple[int, str], tuple[float, int]] = {}
+        names = sorted(set(self.names))
+        taken = np.zeros(len(shingles), np.int16)
+        for (notice, text, first, _), (count, places) in sorted(
+                matches.items(), key=lambda m: (-m[1][0], -m[1][0] / len(self.shingles[m[0][0]]), m[0])):
+            name = self.names[notice]
+            own = names.index(name) + 1
+            if 2 * np.isin(taken[places], (0, own)).sum() > len(places):
+                taken[places[taken[places] == 0]] = own
+                match = count / len(self.shingles[notice]), int(bounds[text]) - first
+                found[text, name] = max(found.get((text, name), match), match)
         return [(*key, -first, share) for key, (share, first) in sorted(found.items())]
 
 

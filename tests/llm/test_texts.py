@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.gru import ByteTagger
 from shelfcast.llm.language import held_out, predict_languages, train_tagger
-from shelfcast.llm.licenses import find_notices
+from shelfcast.llm.licenses import NOTICES, NoticeIndex, find_notices
 from shelfcast.llm.quality import judge_quality, without_rejected
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, version string"
@@ -66,6 +66,22 @@ def test_notices_are_found_also_when_changed(spark):
     assert found[1, "MIT"] == (500, 1.0) and 0.8 <= found[2, "MIT"][1] < 1
 
 
+def test_relatives_are_told_apart():
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation; either version {} of the License, or later.")
+    two = dict(NOTICES[::-1])["BSD-2-Clause"]
+    three = max((text for name, text in NOTICES if name == "BSD-3-Clause"), key=len)
+    texts = {gnu.format("General", 2): {"GPL-2.0"}, gnu.format("General", 3): {"GPL-3.0"},
+             gnu.format("Lesser General", 3): {"LGPL-3.0"}, gnu.format("Affero General", 3): {"AGPL-3.0"},
+             two: {"BSD-2-Clause"}, three: {"BSD-3-Clause"}, f"{two} x y z {three}": {"BSD-2-Clause", "BSD-3-Clause"},
+             "It is licensed under the GNU Lesser General Public License, version 2.1.": {"LGPL-2.1"}}
+    texts |= {text: {name} for name, text in NOTICES}
+    data = [text.encode() for text in texts]
+    found = NoticeIndex().find(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    names = [{name for text, name, _, _ in found if text == k} for k in range(len(data))]
+    assert dict(zip(texts, names, strict=True)) == texts
+
+
 def test_gradients_equal_differences():
     rng = np.random.default_rng(0)
     tagger = ByteTagger(3, seed=1)
