@@ -88,13 +88,15 @@ def item_shingles(items: DataFrame) -> DataFrame:
     """(shingle, item, words) for the shingles through which an item is sought.
 
     Tiles over ``COVERAGE`` of n words start at n * COVERAGE / TILE_WORDS shingles at least, so an
-    item's most common shingles can be left out while their places stay below that number.
+    item's most common shingles can be left out while their places stay below that number.  An item of
+    fewer than ``TILE_WORDS`` words is one shingle.
     """
 
     def cut(batches):
         for batch in batches:
             for row, words in enumerate(_words(batch.column(1))):
-                shingles, times = np.unique(window_hashes(words, TILE_WORDS), return_counts=True)
+                size = min(TILE_WORDS, max(1, len(words)))
+                shingles, times = np.unique(window_hashes(words, size), return_counts=True)
                 same = [pa.array(np.full(len(times), x, np.int64)) for x in (batch.column(0)[row].as_py(), len(words))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(shingles.view("i8")), *same, pa.array(times)], ["shingle", "item", "words", "times"])
@@ -123,20 +125,22 @@ def _held_buckets(shingles: DataFrame) -> np.ndarray:
 def candidate_pairs(texts: DataFrame, shingles: DataFrame) -> DataFrame:
     """(doc_id, version, item) that share one of the shingles through which the item is sought."""
     held = texts.sparkSession.sparkContext.broadcast(np.packbits(_held_buckets(shingles)))
+    sizes = [r.size for r in shingles.select(F.least("words", F.lit(TILE_WORDS)).alias("size")).distinct().collect()]
 
     def seek(batches):
         flags = np.unpackbits(held.value).view(bool)
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column(2)):
                 words, bounds = word_hashes(data, offsets)
-                found = window_hashes(words, TILE_WORDS)
-                at = np.flatnonzero(flags[(found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
-                text = np.searchsorted(bounds, at, "right") - 1
-                inside = at + TILE_WORDS <= bounds[text + 1]
-                row = pa.array(text[inside] + first)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(row), batch.column(1).take(row),
-                     pa.array(found[at[inside]].view("i8"))], ["doc_id", "version", "shingle"])
+                for size in sizes:
+                    found = window_hashes(words, size)
+                    at = np.flatnonzero(flags[(found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+                    text = np.searchsorted(bounds, at, "right") - 1
+                    inside = at + size <= bounds[text + 1]
+                    row = pa.array(text[inside] + first)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(row), batch.column(1).take(row),
+                         pa.array(found[at[inside]].view("i8"))], ["doc_id", "version", "shingle"])
 
     return (texts.mapInArrow(seek, "doc_id bigint, version bigint, shingle bigint")
             .join(shingles.select("shingle", "item"), "shingle").select("doc_id", "version", "item").distinct())
@@ -156,7 +160,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def tile(batches):
         for batch in batches:
-            counts = [(len(item), covered_words(text, item)) for text, item in zip(
+            counts = [(len(item), covered_words(text, item, min(TILE_WORDS, max(1, len(item))))) for text, item in zip(
                 _words(batch.column(3)), _words(batch.column(4)), strict=True)]
             words, covered = np.array(counts, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays(

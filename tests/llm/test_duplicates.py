@@ -112,6 +112,14 @@ def test_suffix_array_orders_and_finds_repeats(depth):
             i for i, s in zip(order, strings, strict=True) if times[s] > 1}
 
 
+def test_short_benchmark_items_match_as_a_whole(spark):
+    docs = table(spark, [(1, "so Paris is it"), (2, "is Paris so"), (3, "one two three four"), (4, "one two"), (5, None)])
+    items = spark.createDataFrame([(7, "Paris is"), (8, "one two three four"), (9, "two"), (10, " ")],
+                                  "item_id bigint, text string")
+    found = decontaminate.contaminated_documents(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.covered) for r in found) == [(1, 7, 2), (3, 8, 4), (3, 9, 1), (4, 9, 1)]
+
+
 def brute_removal(texts, length):
     data = [(doc, (text or "").encode()) for doc, text in texts]
     times = Counter(t[k:k + length] for _, t in data for k in range(len(t) - length + 1))
