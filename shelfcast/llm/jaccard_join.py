@@ -4,6 +4,7 @@ The join is exact.  Documents with equal sets count as one.  The others meet in
 fitting sizes that share one of their leading shingles, in an order that puts common shingles last.
 Two sets similar enough must share a leading shingle.  Bitmaps of hashed shingles then bound the
 overlap of a pair from above, and the pairs that remain have their sorted shingle arrays intersected.
+Tiles are divided by size bands so narrow that similar sets lie in the same or in neighbouring ones.
 
 Large groups of near copies are joined first, through one member per shared shingle, so that tiles only
 pair documents that are not yet known to belong together.
@@ -210,6 +211,31 @@ def _can_link(similarity: tuple[int, int]) -> str:
     return f"{whole} * {shared} >= {of} * (n + m - {shared})"
 
 
+def pairs_in_bands(tiled: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Each two rows of one key whose documents lie in the same size band or in neighbouring ones.
+
+    The second document's columns follow as ``b``, ``h``, ``m``, ``most_b``, ``reach_b`` and ``other0`` to
+    ``other3``.
+    """
+    of, whole = similarity
+    # A hair wider than the ratio, for logarithms are rounded.
+    banded = tiled.withColumn("band", F.floor(F.log("n") / float(np.log(whole / of) * (1 + 1e-9))))
+    second = banded.select(
+        "key", F.col("doc_id").alias("b"), F.col("group_id").alias("h"), F.col("n").alias("m"),
+        F.col("most").alias("most_b"), F.col("reach").alias("reach_b"), F.col("band").alias("own_band"),
+        *(F.col(f"bits{k}").alias(f"other{k}") for k in range(4)),
+        F.explode(F.array("band", F.col("band") + 1)).alias("band"))
+    return banded.join(second, ["key", "band"]).where("band > own_band or doc_id < b")
+
+
+def without_repeated_rows(docs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """``docs`` with one row of each document; only the texts of documents with several rows are shuffled."""
+    several = write_table(sketched.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"),
+                          "documents-with-repeated-rows")
+    return docs.join(several, "doc_id", "left_anti").unionByName(
+        docs.join(several, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def pairs_with_one(keys: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """Each document with one member of each of its keys, if that belongs to another group.
 
@@ -236,7 +262,8 @@ def document_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                         F.col("doc_id").alias("identity"))
     classes = write_table(sketched.where("digest is not null").groupBy("digest")
                           .agg(F.min("doc_id").alias("doc_id"), F.min(in_order).alias("first")), "distinct-sets")
-    single = sketched.join(classes, ["digest", "doc_id"], "left_semi")
+    single = sketched.join(classes, ["digest", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    docs = without_repeated_rows(docs, sketched)
 
     def linked(pairs: DataFrame) -> DataFrame:
         return write_table(links_among(pairs, single, docs, shingle_words, similarity), "links")
@@ -259,12 +286,9 @@ def document_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     signed = tiled.join(single.select("doc_id", *(F.col("folded")[k].alias(f"bits{k}") for k in range(4))), "doc_id")
     of, whole = similarity
     differ = " + ".join(f"bit_count(bits{k} ^ other{k})" for k in range(4))
-    pairs = (signed.join(signed.select("key", F.col("doc_id").alias("b"), F.col("group_id").alias("h"),
-                                F.col("n").alias("m"), F.col("most").alias("most_b"), F.col("reach").alias("reach_b"),
-                                *(F.col(f"bits{k}").alias(f"other{k}") for k in range(4))), "key")
-             .where("doc_id < b and group_id <> h").where(_can_link(similarity))
+    pairs = (pairs_in_bands(signed, similarity).where("group_id <> h").where(_can_link(similarity))
              .where(f"{whole + of} * ({differ}) <= {whole - of} * (n + m)")
-             .select(F.col("doc_id").alias("a"), "b").distinct())
+             .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct())
     members = classes.join(write_table(grouped(links.unionByName(linked(pairs))), "groups"), "doc_id")
     firsts = write_table(members.groupBy("group_id").agg(F.min("first").alias("first")), "first-of-groups")
     return (sketched.join(members.select("digest", "group_id"), "digest", "left").join(firsts, "group_id", "left")
@@ -283,8 +307,11 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group the one with the smallest id stays."""
     first = document_groups(docs).where("identity = first.identity").select("identity").distinct()
-    return (docs.withColumn("identity", _identity()).join(first, "identity", "left_semi")
-            .dropDuplicates(["identity"]).drop("identity"))
+    name = "identity"
+    while name in docs.columns:
+        name += "_"
+    return (docs.withColumn(name, _identity()).join(first.withColumnRenamed("identity", name), name, "left_semi")
+            .dropDuplicates([name]).drop(name))
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

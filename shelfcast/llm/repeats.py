@@ -3,9 +3,9 @@
 A byte goes when a string of ``length`` bytes that covers it also starts elsewhere, in the same text
 or another.  Texts are cut into runs of start positions whose strings have the same smallest hash of
 a short substring, so equal strings always carry equal keys.  Only runs whose key occurs again are
-compared, by suffix arrays over the texts of whole keys.  Keys with very many different runs, such as
-those at the edge of a passage that a large part of the corpus holds, are spread out string by string
-and counted by digest, so no task gathers more than a bounded number of runs.
+compared, by suffix arrays over the texts of whole keys.  Keys whose different runs are too long for one
+array together, such as those at the edge of a passage that a large part of the corpus holds, are spread
+out string by string and counted by digest, so no task gathers more than a bounded number of bytes.
 
 Passages can also be measured in words.  Each word then becomes a few letters made from its hash, and the
 same search runs over those; case and the kind of white space between words do not matter there.
@@ -22,8 +22,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from shelfcast.llm.shingles import WHITE, mix, over_windows, prefix_sums, text_blocks, word_hashes
+from pyspark.sql import types as T
+
+from shelfcast.llm.shingles import (
+    BYTES_AT_ONCE,
+    WHITE,
+    eight_bytes,
+    mix,
+    over_windows,
+    prefix_sums,
+    text_blocks,
+    word_hashes,
+)
 from shelfcast.llm.storage import documents, identified
 from shelfcast.llm.suffix_array import repeated_positions
 from shelfcast.session import write_table
@@ -31,16 +41,9 @@ from shelfcast.session import write_table
 LENGTH = 400
 SUBSTRING = 64
 LONGEST_RUN = 1024
-RUNS_PER_KEY = 4096
-BYTES_PER_ARRAY = 1 << 21
+BYTES_PER_ARRAY = 1 << 20
 LETTERS = 6
 
-_CODE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
-
-
-def _hashes(sums: np.ndarray, scale: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return mix((sums[ends] - sums[begins]) * scale[begins] + (ends - begins).astype(np.uint64))
-
 
 def keyed_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.ndarray]:
     """(text, key, digest, begin, end, places) arrays of the runs of start positions with one key.
@@ -51,9 +54,9 @@ def keyed_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.nd
     substring = min(SUBSTRING, length)
     if len(data) < length:
         return [np.zeros(0, np.int64)] * 6
-    sums, scale = prefix_sums(_CODE[data])
+    sums, scale = prefix_sums(mix(eight_bytes(data)))
     n = len(data) - substring + 1
-    short = mix((sums[substring:] - sums[:n]) * scale[:n])
+    short = mix((sums[substring - 7:] - sums[:n]) * scale[:n])
     width = length - substring + 1
     keys = over_windows(np.minimum, short, width)
     around = np.zeros(width - 1, np.uint64)
@@ -73,7 +76,7 @@ def keyed_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.nd
     text = np.searchsorted(offsets, begin, "right") - 1
     inside = begin + length <= offsets[text + 1]
     text, begin, end = text[inside], begin[inside], end[inside]
-    digest = _hashes(sums, scale, begin, end + length - 1)
+    digest = mix((sums[end + length - 8] - sums[begin]) * scale[begin] + (end - begin).astype(np.uint64))
     places = 1 + (again[np.searchsorted(chosen, end + width - 1) - 1] > again[np.searchsorted(chosen, begin)])
     return [text, keys[begin].view("i8"), digest.view("i8"), begin - offsets[text], end - offsets[text], places]
 
@@ -83,11 +86,16 @@ def text_runs(texts: DataFrame, length: int) -> DataFrame:
 
     def cut(batches):
         for batch in batches:
-            for row, data, offsets in text_blocks(batch.column(2), 1 << 18):
-                text, *columns = keyed_runs(data, offsets, length)
-                at = pa.array(text + row)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(at), batch.column(1).take(at), *map(pa.array, columns)], names)
+            for row, data, offsets in text_blocks(batch.column(2)):
+                # A text longer than a block comes alone and is cut in stretches that share no start.
+                for skipped in range(0, max(1, len(data) if len(offsets) == 2 else 1), BYTES_AT_ONCE):
+                    part = data[skipped:skipped + BYTES_AT_ONCE + length - 1] if len(offsets) == 2 else data
+                    text, key, digest, begin, end, places = keyed_runs(
+                        part, np.array([0, len(part)]) if len(offsets) == 2 else offsets, length)
+                    at, begin, end = pa.array(text + row), begin + skipped, end + skipped
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(at), batch.column(1).take(at),
+                         *map(pa.array, (key, digest, begin, end, places))], names)
 
     return (texts.where(F.octet_length("text") >= length)
             .mapInArrow(cut, ", ".join(f"{name} bigint" for name in names)))
@@ -124,8 +132,8 @@ def _stretches(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _repeats_by_suffix_array(runs: DataFrame, length: int) -> DataFrame:
     """(key, digest, low, high): the starts within each run whose strings start elsewhere too.
 
-    A run that occurs several times enters twice.  Each array takes whole keys, a few megabytes of text
-    at a time.
+    A run that occurs several times enters twice.  Each array takes whole keys, up to about two megabytes
+    of text at a time.
     """
 
     def compare(rows: list[tuple]) -> pa.RecordBatch:
@@ -207,7 +215,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     different = (shared.groupBy("key", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "version", "begin", "end")).alias("at"))
         .select("key", "digest", "copies", "at.*"))
-    many = (different.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > RUNS_PER_KEY)
+    size = F.sum((F.col("end") - F.col("begin") + length - 1) * F.least("copies", F.lit(2)))
+    many = (different.groupBy("key").agg(size.alias("bytes")).where(F.col("bytes") > BYTES_PER_ARRAY)
             .select("key", F.lit(True).alias("spread")))
     chosen = (different.join(many, "key", "left")
               .withColumn("spread", F.coalesce("spread", F.lit(False))))
@@ -281,8 +290,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = No
                       & (F.xxhash64(text) == spans["_version"]), "left")
             .select(F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row"),
                     text.cast("binary").alias("text"), "_spans", "_letters"))
-    return rows.mapInArrow(remove, f"row {rows.schema['row'].dataType.simpleString()}, kept binary, "
-                                   "n_bytes bigint, n_removed bigint, n_spans bigint")
+    return rows.mapInArrow(remove, T.StructType([
+        rows.schema["row"], T.StructField("kept", T.BinaryType()),
+        *(T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans"))]))
 
 
 def without_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:

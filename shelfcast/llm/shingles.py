@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 _R = 0x9E3779B97F4A7C13
-_MASK = (1 << 64) - 1
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -18,13 +19,17 @@ WITHOUT_MARKS = _BYTE.copy()
 WITHOUT_MARKS[[c for c in range(33, 127) if not chr(c).isalnum()]] = 0
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base & _MASK, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+BYTES_AT_ONCE = 1 << 18
 
 
-_powers_up, _powers_down = _powers(_R, 1), _powers(pow(_R, -1, 1 << 64), 1)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of an odd number and of its inverse, modulo 2**64."""
+    up, down = np.full(count, _R, np.uint64), np.full(count, pow(_R, -1, 1 << 64), np.uint64)
+    up[:1] = down[:1] = 1
+    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+
+
+_known_powers = cache(lambda: _powers(BYTES_AT_ONCE + 4096))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -37,13 +42,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 def prefix_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(sums, scale): the value of positions a to b is ``(sums[b] - sums[a]) * scale[a]``,
     whatever precedes a (a polynomial in an odd number, modulo 2**64)."""
-    global _powers_up, _powers_down
-    if len(_powers_up) < len(values) + 1:
-        size = 2 * len(values) + 1
-        _powers_up, _powers_down = _powers(_R, size), _powers(pow(_R, -1, 1 << 64), size)
+    up, down = _known_powers()
+    if len(up) <= len(values):
+        up, down = _powers(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers_up[:len(values)], out=sums[1:])
-    return sums, _powers_down
+    np.cumsum(values * up[:len(values)], out=sums[1:])
+    return sums, down
+
+
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number; the last seven positions have none."""
+    return np.ndarray(max(0, len(data) - 7), "<u8", np.ascontiguousarray(data), strides=(1,))
 
 
 def over_windows(least_or_most: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -63,7 +72,7 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix((sums[len(sums) - n:] - sums[:n]) * scale[:n])
 
 
-def text_blocks(texts: pa.Array, most_bytes: int = 1 << 21
+def text_blocks(texts: pa.Array, most_bytes: int = BYTES_AT_ONCE
                 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of runs of whole texts, each run about ``most_bytes`` long or one
     text; a null text is empty."""
@@ -92,8 +101,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = _BYTE
     firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
     begins[firsts] = word[firsts]
     at = np.flatnonzero(begins)
-    sums, scale = prefix_sums(codes[data])
-    hashes = mix((sums[np.append(at[1:], len(data))] - sums[at]) * scale[at])
+    hashes = np.empty(len(at), np.uint64)
+    edges = np.unique(np.append(np.searchsorted(at, np.arange(0, len(data), BYTES_AT_ONCE)), len(at)))
+    for low, high in pairwise(edges.tolist()):
+        bounds = np.append(at[low:high], at[high] if high < len(at) else len(data))
+        sums, scale = prefix_sums(codes[data[bounds[0]:bounds[-1]]])
+        bounds -= bounds[0]
+        hashes[low:high] = mix((sums[bounds[1:]] - sums[bounds[:-1]]) * scale[bounds[:-1]])
     return hashes, np.searchsorted(at, offsets)
 
 

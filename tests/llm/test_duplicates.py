@@ -8,12 +8,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from shelfcast.llm import decontaminate, repeats
+from shelfcast.llm import decontaminate, jaccard_join, repeats, shingles
 from shelfcast.llm.jaccard_join import one_of_each_group, similar_groups
-from shelfcast.llm.suffix_array import repeated_positions, suffix_order
+from shelfcast.llm.suffix_array import Strings, repeated_positions, suffix_order
+from shelfcast.session import write_table
 
 SCHEMA = "doc_id bigint, text string, key string, n bigint"
 
@@ -81,6 +83,20 @@ def test_one_document_of_each_group_stays(spark):
     assert one_of_each_group(table(spark, [])).count() == 0
 
 
+def test_repeated_rows_cost_no_more_links_than_one(spark, monkeypatch):
+    rng = random.Random(9)
+    text = prose(rng, 100)
+    docs = table(spark, [(1, text), (2, f"{text} more"), (3, prose(rng, 100))] * 200).withColumnRenamed("key", "identity")
+    links = []
+    monkeypatch.setattr(jaccard_join, "write_table", lambda df, name: (
+        lambda stored: links.append(stored.count()) or stored if name in ("links", "likely-pairs", "tiles") else stored
+    )(write_table(df, name)))
+    stays = jaccard_join.one_of_each_group(docs)
+    assert stays.columns == docs.columns
+    assert sorted((r.doc_id, r.identity) for r in stays.collect()) == [(1, "x"), (3, "x")]
+    assert max(links) <= 2 * 100
+
+
 def test_texts_that_share_an_id_or_have_none_are_documents_of_their_own(spark):
     rng = random.Random(3)
     a, b, c, d = (prose(rng, 200) for _ in range(4))
@@ -95,7 +111,7 @@ def test_texts_that_share_an_id_or_have_none_are_documents_of_their_own(spark):
     assert {r.text for r in repeats.without_repeats(docs).collect()} == {a, b, "", " more", d}
 
 
-@pytest.mark.parametrize("depth", [1, 3, 9])
+@pytest.mark.parametrize("depth", [1, 3, 9, 40])
 def test_suffix_array_orders_and_finds_repeats(depth):
     rng = random.Random(depth)
     for _ in range(100):
@@ -104,7 +120,7 @@ def test_suffix_array_orders_and_finds_repeats(depth):
         data = np.frombuffer(b"".join(pieces), np.uint8)
         offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
         starts = np.array([len(p) - depth + 1 for p in pieces])
-        order = suffix_order(data, offsets, starts, depth)
+        order = suffix_order(data, offsets, starts, Strings(data, depth))
         strings = [data[i:i + depth].tobytes() for i in order]
         assert len(order) == starts.sum() and strings == sorted(strings)
         times = Counter(strings)
@@ -135,9 +151,11 @@ def brute_removal(texts, length):
     return sorted(out)
 
 
-@pytest.mark.parametrize("runs_per_key", [repeats.RUNS_PER_KEY, 1])
-def test_repeated_passages_equal_brute_force(spark, monkeypatch, runs_per_key):
-    monkeypatch.setattr(repeats, "RUNS_PER_KEY", runs_per_key)
+@pytest.mark.parametrize("bytes_per_array", [repeats.BYTES_PER_ARRAY, 600, 1])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, bytes_per_array):
+    """With the smaller arrays, some or all keys are longer than one array."""
+    monkeypatch.setattr(repeats, "BYTES_PER_ARRAY", bytes_per_array)
+    monkeypatch.setattr(repeats, "BYTES_AT_ONCE", 150)
     rng = random.Random(8)
     shared = prose(rng, 40) + " é"
     texts = [(1, None), (2, ""), (3, "short"), (4, "ab" * 300), (5, prose(rng, 50)), (5, prose(rng, 50))]
@@ -148,8 +166,26 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, runs_per_key):
                   for r in rows) == brute_removal(texts, 100)
 
 
+def test_texts_that_mirror_each_other_are_no_repeats(spark):
+    """A sequence that never repeats itself thrice, and the one with its letters exchanged."""
+    letters = ["ab"[bin(i).count("1") % 2] for i in range(1024)]
+    texts = [(1, "".join(letters)), (2, "".join("ba"["ab".index(c)] for c in letters))]
+    rows = repeats.remove_repeats(table(spark, texts), 700).collect()
+    assert sorted((r.row.doc_id, r.n_removed) for r in rows) == [(r[0], r[2]) for r in brute_removal(texts, 700)]
+
+
+def test_long_texts_leave_little_memory_behind():
+    """Sections of a long text give the hashes of the whole, and nothing grows with its length."""
+    rng = random.Random(1)
+    text = pa.array([" ".join(rng.choice(["some", "Words", "über", "x" * 50]) for _ in range(1_000_000))])
+    (_, data, offsets), = shingles.text_blocks(text)
+    hashes, bounds = shingles.word_hashes(data, offsets)
+    assert bounds.tolist() == [0, 1_000_000] and len(np.unique(hashes)) == 4
+    assert sum(x.nbytes for x in shingles._known_powers()) < 5_000_000
+
+
 def test_texts_without_repeats_keep_their_columns(spark):
-    docs = table(spark, [(1, "x" * 500), (2, None), (3, "kept")])
+    docs = table(spark, [(1, "x" * 500), (2, None), (3, "kept")]).withColumnRenamed("key", "a key, with: marks")
     out = repeats.without_repeats(docs)
     assert out.columns == docs.columns
     assert {r.doc_id: r.text for r in out.collect()} == {1: "", 2: "", 3: "kept"}
