@@ -18,13 +18,15 @@ from shelfcast.operators.quality import duplicate_rows, orphan_items
 from shelfcast.plans import features as feat
 from shelfcast.plans import forecast as fc
 from shelfcast.plans import matrices as mx
+from shelfcast.plans import model_checks as checks
 from shelfcast.plans import panel as pn
-from shelfcast.plans.export import (MATRIX_TYPES, SCORING_TYPES, export_matrices, stage_counts,
-                                    write_matrix)
+from shelfcast.plans import reports
+from shelfcast.plans.export import (MATRIX_TYPES, SCORING_TYPES, build_matrices, export_matrices,
+                                    reload_matrices, stage_counts, write_matrix)
 from shelfcast.session import fresh_path, shuffle_partitions, write_bucketed, write_table
 from shelfcast.sources.ingest import rejected_daily_sales, typed_daily_sales
 from shelfcast.sources.tables import SalesTables, load_tables
-from shelfcast.sources.text import cast_columns, read_inferred_csv, write_csv
+from shelfcast.sources.text import cast_columns, read_csv, read_inferred_csv, write_csv
 
 PANEL_TYPES = {
     "date_block_num": "int", "shop_id": "bigint", "item_id": "bigint",
@@ -379,9 +381,11 @@ def holdout_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests without labelled history, flagged by shop and item presence in the panel."""
     t = _tables(spark, data_dir)
-    panel = _panel(t, DEFAULT)
-    latest = mx.latest_history(mx.labelled_history(feat.build_features(panel, DEFAULT), DEFAULT))
-    return mx.cold_start_requests(t.requests, latest, panel)
+    # The panel has every shop and item of the monthly aggregate, so membership is tested there.
+    monthly = _store_by_item(_monthly(t), "monthly_sales", DEFAULT)
+    features = _store_by_item(feat.build_features(pn.build_panel(monthly, DEFAULT), DEFAULT), "feature_table",
+                              DEFAULT)
+    return mx.cold_start_requests(t.requests, mx.latest_pairs(features, DEFAULT), monthly)
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,23 +394,50 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_model_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole preparation and write the three matrices; report rows and columns written."""
+    """Run the whole preparation and write the three matrices; report rows and columns of each file."""
+    reports = []
+    for name, path in export_matrices(_tables(spark, data_dir), DEFAULT).items():
+        file = read_csv(spark, path)
+        reports.append(file.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+            F.lit(name).alias("matrix"), "row_count", F.lit(len(file.columns)).cast("int").alias("column_count")))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
+def exported_matrices_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three matrices as text and read all their rows back with declared types."""
+    return reload_matrices(spark, export_matrices(_tables(spark, data_dir), DEFAULT))
+
+
+# ---------------------------------------------------------------- history behind the forecasts
+
+def renamed_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shop id with the id its shop carries today, and its own months and units."""
     t = _tables(spark, data_dir)
-    written = export_matrices(t, DEFAULT)
-    reports = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-               .select(F.lit(name).alias("matrix"), "row_count",
-                       F.lit(len(df.columns)).cast("int").alias("column_count"))
-               for name, df in written.items()]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return reports.renamed_shops(t.shops, t.sales)
+
+
+def pair_sales_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First, last and number of selling months of each requested shop and item pair."""
+    t = _tables(spark, data_dir)
+    return reports.pair_sales_span(t.sales, t.items, t.requests)
+
+
+def sales_outside_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and units of the months that the panel leaves out."""
+    return reports.sales_outside_history(_monthly(_tables(spark, data_dir)), DEFAULT)
+
+
+def request_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop: how many forecast requests have labelled history, and how many rest on filled predictors."""
+    t = _tables(spark, data_dir)
+    latest = write_table(_latest(t, DEFAULT), "latest_history")
+    return reports.request_history_coverage(latest, mx.scoring_frame(t.requests, latest, DEFAULT))
 
 
 # ---------------------------------------------------------------- forecasts
 
 def _stored_matrices(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return export_matrices(_tables(spark, data_dir), DEFAULT)
+    return build_matrices(_tables(spark, data_dir), DEFAULT)
 
 
 def next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,3 +468,21 @@ def stacked_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fc.fit_stack(m["train"], m["validation"])
     write_table(fc.stacked_validation_report(model, m["validation"]), "stacked_validation_error")
     return write_table(fc.stacked_forecast(model, m["scoring"]), "stacked_forecast")
+
+
+def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per validation month: the error of a forecaster refitted on what was known by then, and the naive one."""
+    features = feat.features_with_label_month(_panel(_tables(spark, data_dir), DEFAULT), DEFAULT)
+    return checks.rolling_origin_backtest(_store_by_item(features, "dated_features", DEFAULT), DEFAULT)
+
+
+def stacked_validation_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per validation month: the errors of the base models, of their combination and of the naive forecast."""
+    m = _stored_matrices(spark, data_dir)
+    return checks.stacked_errors(m["train"], m["validation"])
+
+
+def predictor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per predictor: how much the forecaster's validation error grows when its values are exchanged."""
+    m = _stored_matrices(spark, data_dir)
+    return checks.predictor_importance(m["train"], m["validation"])

@@ -15,28 +15,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.lookups import MAX_BROADCAST_ROWS, broadcast_if_within
-from shelfcast.session import write_table
+from shelfcast.operators.lookups import MAX_BROADCAST_ROWS
+from shelfcast.session import shuffle_partitions, write_table
 
 SHOP_CHUNKS = 16
+# Shops that one chunk holds where there are too many to broadcast.
+SHOPS_PER_CHUNK = 1000
 
 
 def key_grid(sparse_by_item: DataFrame, n_blocks: int, block: str = "date_block_num",
              shop: str = "shop_id", item: str = "item_id",
-             max_broadcast_shops: int = MAX_BROADCAST_ROWS) -> DataFrame:
+             max_broadcast_shops: int = MAX_BROADCAST_ROWS,
+             shops_per_chunk: int = SHOPS_PER_CHUNK) -> DataFrame:
     """Every block 0..n_blocks-1 x every shop x every item of ``sparse_by_item``.
 
-    Shops are spread over ``SHOP_CHUNKS`` chunks, and every item meets every chunk.  Up to
-    ``max_broadcast_shops`` shops are broadcast; with ``sparse_by_item`` hash-partitioned by ``item``
-    the grid then inherits that partitioning.  More shops are joined by a shuffle on the chunk.  The
-    shops are stored once, so counting them does not run the input again.
+    Shops are spread over chunks, and every item meets every chunk.  Up to ``max_broadcast_shops`` shops
+    are broadcast, in ``SHOP_CHUNKS`` chunks; with ``sparse_by_item`` hash-partitioned by ``item`` the grid
+    then inherits that partitioning.  More shops are joined by a shuffle.  Their chunks hold about
+    ``shops_per_chunk`` each, and items are divided as well, so the join has many keys and none of them
+    grows with the number of shops or items.  The shops are stored once, so counting them does not run the
+    input again.
     """
-    shops = write_table(sparse_by_item.select(shop).distinct().select(
-        F.pmod(F.xxhash64(shop), F.lit(SHOP_CHUNKS)).cast("int").alias("chunk"), shop), "panel_shops")
-    chunks = F.sequence(F.lit(0), F.lit(SHOP_CHUNKS - 1))
-    items = sparse_by_item.select(item).distinct().select(item, F.explode(chunks).alias("chunk"))
-    return (items.join(broadcast_if_within(shops, max_broadcast_shops), "chunk")
-            .select(F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias(block), shop, item))
+    shops = write_table(sparse_by_item.select(shop).distinct(), "panel_shops")
+    items = sparse_by_item.select(item).distinct()
+    count = shops.count()
+
+    def spread(chunks: int):
+        return (shops.withColumn("chunk", F.pmod(F.xxhash64(shop), F.lit(chunks)).cast("int")),
+                items.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))))
+
+    if count <= max_broadcast_shops:
+        shops, items = spread(SHOP_CHUNKS)
+        pairs = items.join(F.broadcast(shops), "chunk")
+    else:
+        shops, items = spread(-(-count // shops_per_chunk))
+        parts = shuffle_partitions(shops.sparkSession)
+        pairs = (items.withColumn("part", F.pmod(F.xxhash64(item), F.lit(parts)).cast("int"))
+                 .join(shops.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))),
+                       ["chunk", "part"]))
+    return pairs.select(F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias(block), shop, item)
 
 
 def densify(sparse_by_item: DataFrame, grid: DataFrame, keys: Sequence[str],

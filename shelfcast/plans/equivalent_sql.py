@@ -400,6 +400,50 @@ UNION ALL SELECT 'validation', (SELECT count(*) FROM history WHERE split = 'vali
 UNION ALL SELECT 'scoring', (SELECT count(*) FROM forecast_requests), 28
 """)
 
+_RELOADED = ", ".join(f"{c}::{'INT' if c in ('year', 'month') else 'BIGINT' if c in ('shop_id', 'item_id') else 'DOUBLE'}"
+                      f" AS {c}" for c in _PREDICTORS)
+EXPORTED_MATRICES_RELOAD_SQL = f"""
+SELECT 'train' AS matrix, NULL::BIGINT AS id, date_block_num, {_RELOADED}, item_cnt_month FROM ({TRAINING_MATRIX_SQL})
+UNION ALL SELECT 'validation', NULL, date_block_num, {_RELOADED}, item_cnt_month FROM ({VALIDATION_MATRIX_SQL})
+UNION ALL SELECT 'scoring', id, NULL, {_RELOADED}, NULL FROM ({SCORING_MATRIX_SQL})
+"""
+
+RENAMED_SHOPS_SQL = """
+WITH own AS (
+    SELECT h.shop_id, lower(regexp_replace(h.shop_name, '[\\s\\p{Z}\\p{P}\\p{S}]', '', 'g')) AS plain,
+           min(s.date_block_num) AS first_block, max(s.date_block_num) AS last_block,
+           coalesce(sum(s.item_cnt_day), 0)::BIGINT AS unit_sum
+    FROM shops h LEFT JOIN sales_train s ON s.shop_id = h.shop_id GROUP BY h.shop_id, h.shop_name
+)
+SELECT shop_id, first_value(shop_id) OVER (
+           PARTITION BY plain, CASE WHEN plain = '' THEN shop_id END
+           ORDER BY last_block DESC NULLS LAST, shop_id DESC) AS current_shop_id,
+       first_block::INT AS first_block, last_block::INT AS last_block, unit_sum
+FROM own
+"""
+
+PAIR_SALES_SPAN_SQL = _with(PANEL_CHAIN, """
+SELECT r.shop_id, r.item_id, min(CASE WHEN r.item_cnt_day > 0 THEN r.date_block_num END)::INT AS first_block,
+       max(CASE WHEN r.item_cnt_day > 0 THEN r.date_block_num END)::INT AS last_block,
+       count(DISTINCT CASE WHEN r.item_cnt_day > 0 THEN r.date_block_num END)::BIGINT AS selling_months
+FROM requested r WHERE r.item_id IN (SELECT item_id FROM item_catalog WHERE item_category_id IS NOT NULL)
+GROUP BY r.shop_id, r.item_id
+""")
+
+SALES_OUTSIDE_HISTORY_SQL = _with(PANEL_CHAIN, """
+SELECT date_block_num, sum(transactions)::BIGINT AS record_count, sum(item_cnt)::BIGINT AS unit_sum
+FROM monthly WHERE date_block_num < 0 OR date_block_num > 33 GROUP BY date_block_num
+""")
+
+REQUEST_HISTORY_COVERAGE_SQL = _with(MATRIX_CHAIN, f"""
+SELECT f.shop_id, count(*)::BIGINT AS request_count,
+       avg(CASE WHEN f.source_block IS NULL THEN 0 ELSE 1 END)::DOUBLE AS pair_share,
+       avg(CASE WHEN f.shop_id IN (SELECT shop_id FROM latest) THEN 1 ELSE 0 END)::DOUBLE AS shop_share,
+       avg(CASE WHEN f.item_id IN (SELECT item_id FROM latest) THEN 1 ELSE 0 END)::DOUBLE AS item_share,
+       sum(CASE WHEN {" OR ".join(f"f.{c} IS NULL" for c in _PREDICTORS)} THEN 1 ELSE 0 END)::BIGINT AS imputed_count
+FROM scoring_frame f GROUP BY f.shop_id
+""")
+
 ORPHAN_SALES_ITEMS_SQL = """
 SELECT item_id, count(*)::BIGINT AS record_count, sum(item_cnt_day)::BIGINT AS unit_sum,
        min(date_block_num)::INT AS first_block, max(date_block_num)::INT AS last_block
@@ -486,4 +530,9 @@ STATEMENTS = {
     "cold_start_requests": COLD_START_REQUESTS_SQL,
     "split_sizes": SPLIT_SIZES_SQL,
     "export_model_matrices": EXPORT_MODEL_MATRICES_SQL,
+    "exported_matrices_reload": EXPORTED_MATRICES_RELOAD_SQL,
+    "renamed_shops": RENAMED_SHOPS_SQL,
+    "pair_sales_span": PAIR_SALES_SPAN_SQL,
+    "sales_outside_history": SALES_OUTSIDE_HISTORY_SQL,
+    "request_history_coverage": REQUEST_HISTORY_COVERAGE_SQL,
 }

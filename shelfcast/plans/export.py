@@ -10,10 +10,9 @@ partitioning by item and the next item-keyed stage needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT, ForecastConfig
@@ -67,47 +66,63 @@ def store_stages(t: SalesTables, config: ForecastConfig = DEFAULT) -> StoredStag
     return StoredStages(monthly, panel, features, history)
 
 
+def store_matrix(df: DataFrame, name: str, types: dict[str, str]) -> DataFrame:
+    """Compute a matrix once into a stored table with ``types``."""
+    return write_table(df.select([F.col(c).cast(t).alias(c) for c, t in types.items()]), name)
+
+
 def write_matrix(df: DataFrame, name: str, types: dict[str, str]) -> DataFrame:
     """Write a matrix as a header-row file; return the matrix with ``types``.
 
-    The matrix is computed once into a stored table, the text file is written
-    from that table, and the stored table is returned, so neither the plan nor
+    The text file is written from the stored table, which is returned, so neither the plan nor
     the text is evaluated twice.
     """
-    stored = write_table(df.select([F.col(c).cast(t).alias(c) for c, t in types.items()]),
-                         name)
+    stored = store_matrix(df, name, types)
     write_csv(stored, fresh_path(df.sparkSession, f"{name}_csv"))
     return stored
 
 
-def read_matrix(spark, path: str, types: dict[str, str]) -> DataFrame:
-    """Read a matrix file written by ``write_matrix`` back with its column types."""
+def read_matrix(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    """Read a matrix file back with its column types, by the names in its header."""
     return read_typed_csv(spark, path, types)
 
 
-def export_matrices(t: SalesTables, config: ForecastConfig = DEFAULT,
-                    which: Iterable[str] = ("train", "validation", "scoring"),
-                    stages: StoredStages | None = None) -> dict[str, DataFrame]:
-    """Write the requested matrices as header-row files and return each file read back.
+def build_matrices(t: SalesTables, config: ForecastConfig = DEFAULT) -> dict[str, DataFrame]:
+    """The ``train``, ``validation`` and ``scoring`` matrices as stored tables."""
+    stages = store_stages(t, config)
+    frame = write_table(mx.scoring_frame(t.requests, stages.latest(), config), "scoring_frame")
+    return {
+        "train": store_matrix(mx.training_matrix(stages.history), "training_matrix", MATRIX_TYPES),
+        "validation": store_matrix(mx.validation_matrix(stages.history), "validation_matrix", MATRIX_TYPES),
+        "scoring": store_matrix(mx.scoring_matrix(frame), "scoring_matrix", SCORING_TYPES),
+    }
+
+
+def export_matrices(t: SalesTables, config: ForecastConfig = DEFAULT) -> dict[str, str]:
+    """Write the three matrices as header-row files; return the path of each.
 
     The scoring file holds one row per request id; training and validation
     files keep the month and the label beside the 27 predictors.
     """
-    stages = stages or store_stages(t, config)
-    out: dict[str, DataFrame] = {}
-    for name in which:
-        if name == "train":
-            out[name] = write_matrix(mx.training_matrix(stages.history), "training_matrix",
-                                      MATRIX_TYPES)
-        elif name == "validation":
-            out[name] = write_matrix(mx.validation_matrix(stages.history), "validation_matrix",
-                                      MATRIX_TYPES)
-        elif name == "scoring":
-            frame = write_table(mx.scoring_frame(t.requests, stages.latest(), config),
-                                "scoring_frame")
-            out[name] = write_matrix(mx.scoring_matrix(frame), "scoring_matrix", SCORING_TYPES)
-        else:
-            raise ValueError(f"unknown matrix {name!r}")
+    paths = {}
+    for name, matrix in build_matrices(t, config).items():
+        paths[name] = fresh_path(matrix.sparkSession, f"{name}_matrix_csv")
+        write_csv(matrix, paths[name])
+    return paths
+
+
+def reload_matrices(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """All rows of exported matrix files with their declared types; ``matrix`` names the file of each.
+
+    Columns that a matrix doesn't have are null.
+    """
+    types = {"id": "bigint", **MATRIX_TYPES}
+    out = None
+    for name, path in paths.items():
+        rows = read_matrix(spark, path, SCORING_TYPES if name == "scoring" else MATRIX_TYPES)
+        rows = rows.select(F.lit(name).alias("matrix"), *[
+            F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c) for c, t in types.items()])
+        out = rows if out is None else out.unionByName(rows)
     return out
 
 

@@ -25,6 +25,7 @@ BLOCK = "date_block_num"
 UNITS = "item_cnt"
 PRICE = "item_price"
 LABEL = "item_cnt_month"
+LABEL_BLOCK = "label_block"
 PAIR_KEYS = ("shop_id", "item_id")
 # Zero-filled months carry category 0, so a pair's selling and empty months
 # form separate series under these keys.
@@ -87,10 +88,10 @@ def add_rolling_sum_median(rows: DataFrame, series_keys: Sequence[str] = SERIES_
 
 
 def features_from_labelled(labelled: DataFrame, config: ForecastConfig = DEFAULT,
-                           series_keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Feature table from filtered, labelled panel rows."""
+                           series_keys: Sequence[str] = SERIES_KEYS, keep: Sequence[str] = ()) -> DataFrame:
+    """Feature table from filtered, labelled panel rows, followed by their columns ``keep``."""
     priced = add_price_features(feature_rows(labelled))
-    return add_history_features(priced, series_keys, config).select(*FEATURE_COLUMNS)
+    return add_history_features(priced, series_keys, config).select(*FEATURE_COLUMNS, *keep)
 
 
 def build_features(panel: DataFrame, config: ForecastConfig = DEFAULT,
@@ -98,3 +99,10 @@ def build_features(panel: DataFrame, config: ForecastConfig = DEFAULT,
     """The 25-column feature table; only ``item_cnt_month`` may be null."""
     labelled = label_next_month(filter_outliers(panel, config))
     return features_from_labelled(labelled, config, series_keys)
+
+
+def features_with_label_month(panel: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
+    """The feature table and ``label_block``, the month that the label was taken from."""
+    labelled = label_next_month(filter_outliers(panel, config))
+    dated = next_period_label(labelled, PAIR_KEYS, BLOCK, BLOCK, LABEL_BLOCK)
+    return features_from_labelled(dated, config, keep=[LABEL_BLOCK])

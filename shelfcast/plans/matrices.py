@@ -121,6 +121,14 @@ def latest_history(history: DataFrame) -> DataFrame:
     return latest_per_key(history, ["shop_id", "item_id"], BLOCK)
 
 
+def latest_pairs(features: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
+    """The pairs that have a latest history row."""
+    t0, _ = config.train_blocks
+    _, v1 = config.validation_blocks
+    rows = features.where(F.col(BLOCK).between(t0, v1) & F.col(LABEL).isNotNull())
+    return rows.select("shop_id", "item_id").distinct()
+
+
 def scoring_frame(requests: DataFrame, latest: DataFrame,
                   config: ForecastConfig = DEFAULT) -> DataFrame:
     """One row per request with its pair's latest history features, before any filling.
@@ -157,7 +165,10 @@ def holdout_features(features: DataFrame, config: ForecastConfig = DEFAULT) -> D
 
 
 def cold_start_requests(requests: DataFrame, latest: DataFrame, panel: DataFrame) -> DataFrame:
-    """Requests whose pair has no labelled history, and whether shop and item are in the panel."""
+    """Requests whose pair has no labelled history, and whether shop and item are in the panel.
+
+    ``panel`` may be any table with the panel's shops and items.
+    """
     cold = requests.select("id", "shop_id", "item_id").join(
         latest.select("shop_id", "item_id"), ["shop_id", "item_id"], "left_anti")
     with_shop = flag_membership(cold, panel, "shop_id", "shop_in_panel", bounded=True)

@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false"}
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a header-row CSV as text, column by column."""
+    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+
+
 def read_typed_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read a header-row CSV and bind ``columns`` (name -> type) by header name."""
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = read_csv(spark, path)
     return raw.select([F.col(f"`{name}`").cast(dtype).alias(name) for name, dtype in columns.items()])
 
 
