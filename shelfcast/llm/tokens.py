@@ -24,23 +24,29 @@ class WordEncoder(dict):
     Such a vocabulary gives a text the ids of its space-separated parts, one after the other, so
     each different part is encoded once and looked up afterwards.  The vocabulary ignores case and
     parts letters from punctuation, so a word followed by a stop takes the ids of the lower-case
-    word and of the stop.  The memory is emptied when it holds ``max_words`` parts; a part longer
-    than ``max_chars`` is encoded anew each time.
+    word and of the stop.  A part is remembered when it comes a second time, for many never do.  The
+    memory is emptied when it holds ``max_words`` parts; a part longer than ``max_chars`` is encoded anew
+    each time.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000, max_chars: int = 64):
+    def __init__(self, path: str, max_words: int = 500_000, max_chars: int = 64):
         from tokenizers import Tokenizer
 
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._max_words, self._max_chars = max_words, max_chars
+        self._met = bytearray(1 << 22)  # by hash, whether a part has come before
 
     def __missing__(self, word: str) -> bytes:
         ids = self._encode(word)
-        if len(word) <= self._max_chars:
+        place = hash(word) % len(self._met)
+        if not self._met[place]:
+            self._met[place] = 1
+        elif len(word) <= self._max_chars:
             if len(self) >= self._max_words:
                 self.clear()
+                self._met = bytearray(len(self._met))
             self[word] = ids
         return ids
 
