@@ -7,16 +7,19 @@ distance is rejected.  Everything runs as DataFrame expressions.
 
 A null or empty text has no words, fails the fixed limits and is rejected.  Null languages and sources
 count as values of their own.  Sources with few documents are judged together with the other small
-sources of their language; a pool that is still too small rejects nothing more.  Repeated rows all
-keep their row.  An empty table gives no rows.  Other columns are ignored.
+sources of their language; where these are few as well, by estimates from their whole language, and a rare
+language by those from all documents.  Only where a table has fewer than 50 documents that pass the fixed
+limits is none an outlier.  Repeated rows all keep their row, as do rows without an id.  An empty table gives
+no rows.  Other columns are ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.storage import documents, keep_versions
+from shelfcast.operators.lookups import broadcast_if_within
 from shelfcast.session import write_table
 
 MIN_WORDS = 50
@@ -163,6 +166,31 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     return estimates.join(best, ["pool", "start"], "left_semi").join(scale, ["pool", "start"])
 
 
+def _source() -> Column:
+    """The language and source of a document as one text, nulls included."""
+    return F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"})
+
+
+def pools_of_sources(judged: DataFrame) -> DataFrame:
+    """(own, pool, fits): for each language and source, the pool whose estimates judge its documents, and the
+    pools whose estimates they are part of."""
+    language = Window.partitionBy("lang")
+    few = F.col("n") < SMALLEST_GROUP
+    sources = judged.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    sized = sources.select(
+        _source().alias("own"), few.alias("few"), F.to_json(F.struct("lang")).alias("whole"),
+        F.to_json(F.struct("lang", F.lit("small sources").alias("of"))).alias("rest"),
+        (F.sum(F.when(few, F.col("n"))).over(language) >= SMALLEST_GROUP).alias("rest_suffices"),
+        (F.sum("n").over(language) >= SMALLEST_GROUP).alias("whole_suffices"))
+    pooled = write_table(sized.withColumn("pool", F.when(~F.col("few"), F.col("own")).when(F.col("rest_suffices"), F.col("rest"))
+                                          .when(F.col("whole_suffices"), F.col("whole")).otherwise("all")), "pools")
+    rare = not pooled.where("pool = 'all'").isEmpty()
+    whole = F.max(F.col("pool") == F.col("whole")).over(Window.partitionBy("whole"))
+    wide = F.array(F.when(whole, F.col("whole")), F.lit("all" if rare else None))
+    narrow = F.when((F.col("pool") != F.col("whole")) & (F.col("pool") != "all"), F.col("pool"))
+    return pooled.select("own", "pool", F.array_compact(F.concat(F.array(narrow), wide)).alias("fits"))
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """One row per document: its counts, ``base_failed``, ``kept``, the squared ``distance`` and the
     text's hash as ``version``.
@@ -177,17 +205,14 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     stored = write_table(counted.withColumns(_vector()).withColumn("base_failed", failed),
                          "text-statistics")
     judged = stored.where("not base_failed")
-    large = (judged.groupBy("lang", "source").count().where(F.col("count") >= SMALLEST_GROUP)
-             .select(F.to_json(F.struct("lang", "source")).alias("own")))
-    own = stored.withColumn("own", F.to_json(F.struct("lang", "source")))
-    pooled = (own.join(large.withColumn("large", F.lit(True)), "own", "left")
-              .withColumn("pool", F.when(F.col("large"), F.col("own"))
-                          .otherwise(F.to_json(F.struct("lang")))).drop("own", "large"))
-    fitted = pooled.where("not base_failed")
+    pools = broadcast_if_within(write_table(pools_of_sources(judged), "pools-of-sources"))
+    pooled = stored.withColumn("own", _source()).join(pools, "own", "left")
+    fitted = pooled.where("not base_failed").select(F.explode("fits").alias("pool"), "n_words", *VECTOR)
     sizes = (fitted.groupBy("pool").agg(F.count("*").alias("size"),
                                         F.percentile_approx("n_words", 0.5).alias("typical"))
              .where(F.col("size") >= SMALLEST_GROUP))
-    estimates = robust_estimates(fitted.select("pool", *VECTOR)).join(sizes, "pool")
+    estimates = broadcast_if_within(write_table(
+        robust_estimates(fitted.select("pool", *VECTOR)).join(sizes, "pool"), "pool-estimates"))
     distance = _distance() / F.col("scale") / (1 + F.col("typical") / F.col("n_words"))
     return (pooled.join(estimates, "pool", "left")
             .withColumn("distance", F.when(~F.col("base_failed"), distance))

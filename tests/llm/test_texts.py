@@ -29,17 +29,17 @@ def brute_counts(text):
             len(lines) - len(set(lines)), len(covered))
 
 
-def test_quality_counts_and_verdicts(spark):
-    rng = random.Random(1)
-    syllables = ["ba", "no", "ti", "ré", "lu", "ka", "sho"]
+def prose(rng, n):
+    """``n`` made-up words in sentences of nine."""
+    words = ["".join(rng.choices(["ba", "no", "ti", "ré", "lu", "ka", "sho"], k=rng.randint(1, 4))) for _ in range(n)]
+    return " ".join(w.capitalize() + "." if k % 9 == 0 else w for k, w in enumerate(words))
 
-    def prose(n):
-        words = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n)]
-        return " ".join(w.capitalize() + "." if k % 9 == 0 else w for k, w in enumerate(words))
 
-    texts = {k: prose(rng.randint(60, 300)) for k in range(150)}
+def test_quality_counts_and_verdicts(spark):
+    rng = random.Random(1)
+    texts = {k: prose(rng, rng.randint(60, 300)) for k in range(150)}
     texts |= {200: None, 201: "", 202: "  x\x0by\n\nx y\nx y", 203: "a b c " * 40, 204: "a a a a a",
-              205: " ".join(w + "$$$" for w in prose(90).split()), 206: prose(4000)}
+              205: " ".join(w + "$$$" for w in prose(rng, 90).split()), 206: prose(rng, 4000)}
     rows = [(k, t, None if k % 50 == 0 else "en", "s", "v") for k, t in texts.items()]
     docs = spark.createDataFrame([*rows, rows[3]], SCHEMA)
     found = judge_quality(docs).collect()
@@ -53,6 +53,19 @@ def test_quality_counts_and_verdicts(spark):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
+def test_small_sources_and_rare_languages_are_judged_too(spark):
+    """Junk among few documents goes by estimates from the whole language, or from all documents."""
+    rng = random.Random(2)
+
+    junk = {k: " ".join(w + "$$$" for w in prose(rng, 120).split()) for k in (201, 203, 205)}
+    small = {200: ("en", "small"), 201: ("en", "small"), 202: ("en", None), 203: ("en", None), 204: ("fr", "s"), 205: (None, None)}
+    rows = [(k, junk.get(k) or prose(rng, rng.randint(60, 300)), *small.get(k, ("en", "large")), "v")
+            for k in [*range(150), *small]]
+    found = judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in found if not r.kept} == {201, 203, 205}
+    assert all(r.distance is not None for r in found)
+
+
 def test_notices_are_found_also_when_changed(spark):
     filler = " ".join(f"w{k}" for k in range(500))
     header = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
