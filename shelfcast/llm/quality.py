@@ -154,13 +154,13 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     scaled = [F.abs(F.col(v) - F.col(f"m{i}")) / F.col(f"s{i}") for i, v in enumerate(VECTOR)]
     starts = F.array(sum((z * z for z in scaled[1:]), scaled[0] * scaled[0]), F.greatest(*scaled))
     columns = ["pool", "start", *VECTOR]
-    near = vectors.join(spread, "pool").select("pool", *VECTOR, F.posexplode(starts).alias("start", "d"))
+    near = vectors.join(broadcast_if_within(spread), "pool").select("pool", *VECTOR, F.posexplode(starts).alias("start", "d"))
     for _ in range(STEPS + 1):
         limit = near.groupBy("pool", "start").agg(quantile("d", SUBSET).alias("limit"))
         subset = near.join(limit, ["pool", "start"]).where("d <= limit")
         estimates = write_table(_factor(subset.groupBy("pool", "start").agg(*_moments())),
                                 "text-covariances")
-        near = vectors.join(estimates, "pool").select(*columns, _distance().alias("d"))
+        near = vectors.join(broadcast_if_within(estimates), "pool").select(*columns, _distance().alias("d"))
     best = estimates.groupBy("pool").agg(F.min_by("start", "determinant").alias("start"))
     scale = near.groupBy("pool", "start").agg((quantile("d", 0.5) / MEDIAN_DISTANCE).alias("scale"))
     return estimates.join(best, ["pool", "start"], "left_semi").join(scale, ["pool", "start"])
