@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -44,5 +44,17 @@ class ForecastConfig:
         """Zero-based month stamped on scoring rows (that of the last history month)."""
         return self.last_block % 12
 
+    @property
+    def first_forecast_block(self) -> int:
+        """The earliest month to forecast that leaves a month to train on."""
+        return self.train_blocks[0] + self.n_blocks - self.train_blocks[1]
+
+    def before(self, block: int) -> ForecastConfig:
+        """These parameters for a history that ends just before ``block``, the month to forecast."""
+        moved = block - self.n_blocks
+        (t0, t1), (v0, v1) = self.train_blocks, self.validation_blocks
+        return replace(self, n_blocks=block, train_blocks=(t0, t1 + moved),
+                       validation_blocks=(v0 + moved, v1 + moved), holdout_block=self.holdout_block + moved)
+
 
 DEFAULT = ForecastConfig()

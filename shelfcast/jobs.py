@@ -15,17 +15,20 @@ from shelfcast.config import DEFAULT, ForecastConfig
 from shelfcast.operators import stats
 from shelfcast.operators.lookups import enrich_sales as enrich
 from shelfcast.operators.quality import duplicate_rows, orphan_items
+from shelfcast.operators.shift import distribution_shift
+from shelfcast.plans import dated
 from shelfcast.plans import features as feat
 from shelfcast.plans import forecast as fc
 from shelfcast.plans import matrices as mx
 from shelfcast.plans import model_checks as checks
 from shelfcast.plans import panel as pn
 from shelfcast.plans import reports
+from shelfcast.plans.group_history import group_history_features as group_history
 from shelfcast.plans.export import (MATRIX_TYPES, SCORING_TYPES, build_matrices, export_matrices,
                                     reload_matrices, stage_counts, write_matrix)
 from shelfcast.session import fresh_path, shuffle_partitions, write_bucketed, write_table
 from shelfcast.sources.ingest import rejected_daily_sales, typed_daily_sales
-from shelfcast.sources.tables import SalesTables, load_tables
+from shelfcast.sources.tables import SalesTables, load_tables, read_table
 from shelfcast.sources.text import cast_columns, read_csv, read_inferred_csv, write_csv
 
 PANEL_TYPES = {
@@ -434,6 +437,24 @@ def request_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.request_history_coverage(latest, mx.scoring_frame(t.requests, latest, DEFAULT))
 
 
+def sales_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the records and units of each month grew as late records were loaded."""
+    return reports.sales_revisions(_tables(spark, data_dir).sales)
+
+
+def launch_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean demand per category in the months after an item's first sale."""
+    t = _tables(spark, data_dir)
+    return reports.launch_curves(t.sales, t.items)
+
+
+def group_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past mean units of each feature row's item, shop and category."""
+    t = _tables(spark, data_dir)
+    keys_and_units = _features(t, DEFAULT).select("date_block_num", "shop_id", "item_id", "item_cnt")
+    return group_history(_store_by_item(keys_and_units, "feature_units", DEFAULT), t.items)
+
+
 # ---------------------------------------------------------------- forecasts
 
 def _stored_matrices(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -486,3 +507,35 @@ def predictor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per predictor: how much the forecaster's validation error grows when its values are exchanged."""
     m = _stored_matrices(spark, data_dir)
     return checks.predictor_importance(m["train"], m["validation"])
+
+
+def predictor_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per predictor: how far its values at scoring time lie from those that the forecaster learned from."""
+    m = _stored_matrices(spark, data_dir)
+    return (distribution_shift(m["train"], m["scoring"], mx.PREDICTORS)
+            .withColumnsRenamed({"column": "predictor", "first_mean": "training_mean", "second_mean": "scoring_mean"}))
+
+
+def demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's forecasts by shop, category, both and in total, beside last month's and last year's sales."""
+    t = _tables(spark, data_dir)
+    return write_table(reports.demand_plan(next_month_forecast(spark, data_dir), t.requests, t.items, t.sales),
+                       "demand_plan")
+
+
+# ---------------------------------------------------------------- requests of several months
+
+def _all_monthly_totals(t: SalesTables) -> DataFrame:
+    return _store_by_item(pn.monthly_totals(t.sales), "monthly_totals", DEFAULT)
+
+
+def dated_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One complete predictor row per dated request, only from what sold before its month."""
+    t = _tables(spark, data_dir)
+    return dated.dated_scoring_matrix(_all_monthly_totals(t), t.items, read_table(spark, data_dir, "dated_requests"))
+
+
+def dated_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated request's forecast from earlier sales, beside what then sold and what sold the month before."""
+    t = _tables(spark, data_dir)
+    return dated.dated_forecasts(_all_monthly_totals(t), t.items, read_table(spark, data_dir, "dated_requests"))

@@ -55,6 +55,24 @@ def requested_sales(sales: DataFrame, items: DataFrame, requests: DataFrame) ->
     return with_category.select(*REQUESTED_SALES_COLUMNS)
 
 
+def monthly_totals(sales: DataFrame) -> DataFrame:
+    """Per (month, shop, item) of all sales: summed and mean price, summed and mean units, row count."""
+    return sales.groupBy("date_block_num", "shop_id", "item_id").agg(
+        F.coalesce(F.sum("item_price"), F.lit(0.0)).alias("item_price"),
+        F.avg("item_price").alias("mean_item_price"),
+        F.sum("item_cnt_day").cast("bigint").alias("item_cnt"),
+        F.avg("item_cnt_day").alias("mean_item_cnt"),
+        F.count(F.lit(1)).cast("bigint").alias("transactions"),
+    )
+
+
+def requested_totals(totals: DataFrame, items: DataFrame, requests: DataFrame) -> DataFrame:
+    """The monthly totals of requested shops and requested items that are in the catalog, with their category."""
+    kept = restrict_to_requests(totals, requests)
+    categorised = kept.join(items.select("item_id", "item_category_id"), "item_id", "inner")
+    return categorised.select(*MONTHLY_COLUMNS)
+
+
 def monthly_sales(sales: DataFrame, items: DataFrame, requests: DataFrame) -> DataFrame:
     """Per (month, shop, category, item): summed and mean price, summed and mean units, row count.
 
@@ -66,16 +84,7 @@ def monthly_sales(sales: DataFrame, items: DataFrame, requests: DataFrame) -> Da
     # aggregate: the same groups survive, and only partially aggregated rows,
     # never raw records, are shuffled when the requested items are too many
     # to broadcast.
-    per_month = sales.groupBy("date_block_num", "shop_id", "item_id").agg(
-        F.coalesce(F.sum("item_price"), F.lit(0.0)).alias("item_price"),
-        F.avg("item_price").alias("mean_item_price"),
-        F.sum("item_cnt_day").cast("bigint").alias("item_cnt"),
-        F.avg("item_cnt_day").alias("mean_item_cnt"),
-        F.count(F.lit(1)).cast("bigint").alias("transactions"),
-    )
-    kept = restrict_to_requests(per_month, requests)
-    categorised = kept.join(items.select("item_id", "item_category_id"), "item_id", "inner")
-    return categorised.select(*MONTHLY_COLUMNS)
+    return requested_totals(monthly_totals(sales), items, requests)
 
 
 def monthly_by_item(monthly: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:

@@ -27,6 +27,7 @@ CATALOG_COLUMNS = {"item_id": "bigint", "item_name": "string", "item_category_id
 CATEGORY_COLUMNS = {"item_category_id": "bigint", "item_category_name": "string"}
 SHOP_COLUMNS = {"shop_id": "bigint", "shop_name": "string"}
 REQUEST_COLUMNS = {"id": "bigint", "shop_id": "bigint", "item_id": "bigint"}
+DATED_REQUEST_COLUMNS = {"id": "bigint", "date_block_num": "int", "shop_id": "bigint", "item_id": "bigint"}
 
 TABLE_COLUMNS = {
     "sales_train": SALES_COLUMNS,
@@ -34,6 +35,7 @@ TABLE_COLUMNS = {
     "item_categories": CATEGORY_COLUMNS,
     "shops": SHOP_COLUMNS,
     "forecast_requests": REQUEST_COLUMNS,
+    "dated_requests": DATED_REQUEST_COLUMNS,
 }
 
 
