@@ -6,8 +6,10 @@ header.  Spark's text writer stores the records, so each archive file is one gzi
 records, and a lost task writes its own file again.
 
 A null payload is an empty one, and empty payloads are equal.  A null URL leaves its header field
-out; control characters and spaces in a URL are dropped.  Rows that repeat both page id and payload
-are all responses.  An empty table gives no records.  Other columns are ignored.
+out; control characters and spaces in a URL are dropped.  A page without an id is a response of its
+own.  Rows that repeat both page id and payload are treated alike: all responses, or all revisits.
+Every record has an id of its own all the same; those of repeated rows are random, and revisits of such
+a response name its page and payload only.  An empty table gives no records.  Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -30,7 +32,9 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FIELDS = {"record": "WARC-Record-ID", "type": "WARC-Type", "url": "WARC-Target-URI",
           "digest": "WARC-Payload-Digest", "refers": "WARC-Refers-To", "length": "Content-Length",
-          "payload": "X-Payload-Length"}
+          "payload": "X-Payload-Length", "page": "X-Page-ID", "refers_page": "X-Refers-To-Page-ID"}
+#: Most records of one archive file; a file is read by one task.
+RECORDS_PER_ARCHIVE = 20_000
 
 
 def base32_sha1(text: Column) -> Column:
@@ -42,15 +46,23 @@ def base32_sha1(text: Column) -> Column:
 
 
 def resolve_revisits(headers: DataFrame) -> DataFrame:
-    """(page_id, digest, refers_to) of the pages whose payload belongs to a page with a larger id."""
-    originals = (headers.groupBy("digest").agg(F.max("page_id").alias("refers_to"),
-                                               F.min("page_id").alias("smallest"))
-                 .where("smallest < refers_to").drop("smallest"))
-    return headers.join(originals, "digest").where("page_id < refers_to").distinct()
+    """The (page_id, digest) that are no sole response: revisits of a page with a larger id, or repeated rows.
+
+    ``refers_to`` is the page with the largest id and the same payload, null for that page itself;
+    ``repeated`` and ``refers_to_repeated`` tell whether several rows have the pair, or its response's.
+    """
+    pairs = (headers.where(F.col("page_id").isNotNull()).groupBy("page_id", "digest")
+             .agg((F.count(F.lit(1)) > 1).alias("repeated")))
+    originals = (pairs.groupBy("digest").agg(F.max(F.struct("page_id", "repeated")).alias("last"),
+                                             F.min("page_id").alias("smallest"))
+                 .where("smallest < last.page_id or last.repeated").drop("smallest"))
+    return pairs.join(originals, "digest").select(
+        "page_id", "digest", "repeated", F.col("last.repeated").alias("refers_to_repeated"),
+        F.when(F.col("page_id") < F.col("last.page_id"), F.col("last.page_id")).alias("refers_to"))
 
 
 def _record_id(page: Column) -> Column:
-    return F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
+    return F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(":"), F.col("digest"), F.lit(">"))
 
 
 def _field(name: str, value: Column) -> Column:
@@ -70,10 +82,14 @@ def write_archives(pages: DataFrame, path: str) -> None:
     head = F.concat(
         F.lit("WARC/1.1" + END),
         _field("type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
-        _field("record", _record_id(F.col("page_id"))), _field("WARC-Date", now),
+        _field("record", F.coalesce(
+            F.when(~F.coalesce("repeated", F.lit(False)), _record_id(F.col("page_id"))),
+            F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
+        _field("page", F.col("page_id").cast("string")), _field("WARC-Date", now),
         _field("url", F.regexp_replace("url", r"[\x00-\x20\x7F]", "")),
         _field("digest", F.concat(F.lit("sha1:"), "digest")),
-        _field("refers", _record_id(F.col("refers_to"))),
+        _field("refers", F.when(~F.col("refers_to_repeated"), _record_id(F.col("refers_to")))),
+        _field("refers_page", F.col("refers_to").cast("string")),
         _field("WARC-Profile", F.when(revisit, F.lit(SAME_PAYLOAD))),
         _field("payload", F.octet_length("html").cast("string")),
         _field("Content-Type", F.lit("application/http; msgtype=response")),
@@ -81,6 +97,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     (pages.join(known, ["page_id", "digest"], "left").withColumn("block", block)
      .select(F.concat(head, "block").alias("value"))
      .write.option("lineSep", END + END).option("compression", "gzip")
+     .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE)
      .option("zlib.compress.level", "BEST_SPEED").text(path))
 
 
@@ -122,8 +139,8 @@ class _Unzipped(io.RawIOBase):
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """One row per record; size and digest of a response are taken from its payload as stored."""
 
-    def number(record: str | None) -> int | None:
-        return int(record[len("<urn:page:"):-1]) if record else None
+    def number(fields: dict[str, str], name: str) -> int | None:
+        return int(fields[FIELDS[name]]) if FIELDS[name] in fields else None
 
     def row(fields: dict[str, str], block: bytes) -> dict:
         digest, size = fields[FIELDS["digest"]].removeprefix("sha1:"), int(fields[FIELDS["payload"]])
@@ -131,14 +148,15 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
         if fields[FIELDS["type"]] == "response":
             payload = block.partition(b"\r\n\r\n")[2]
             digest, size = base64.b32encode(hashlib.sha1(payload).digest()).decode(), len(payload)
-        return {"page_id": number(fields[FIELDS["record"]]), "url": fields.get(FIELDS["url"]),
+        return {"record_id": fields[FIELDS["record"]], "page_id": number(fields, "page"), "url": fields.get(FIELDS["url"]),
                 "payload_bytes": size, "payload_digest": digest,
-                "record_type": fields[FIELDS["type"]], "refers_to": number(fields.get(FIELDS["refers"])),
+                "record_type": fields[FIELDS["type"]], "refers_to": number(fields, "refers_page"),
+                "refers_to_record": fields.get(FIELDS["refers"]),
                 "payload": payload if with_payload else None}
 
-    schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "payload_bytes": pa.int64(),
+    schema = pa.schema({"record_id": pa.string(), "page_id": pa.int64(), "url": pa.string(), "payload_bytes": pa.int64(),
                         "payload_digest": pa.string(), "record_type": pa.string(),
-                        "refers_to": pa.int64(), "payload": pa.binary()})
+                        "refers_to": pa.int64(), "refers_to_record": pa.string(), "payload": pa.binary()})
 
     def parse(batches):
         for batch in batches:
@@ -153,13 +171,14 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     return (spark.read.format("binaryFile").load(path).select("content")
-            .mapInArrow(parse, "page_id bigint, url string, payload_bytes bigint, "
+            .mapInArrow(parse, "record_id string, page_id bigint, url string, payload_bytes bigint, "
                                "payload_digest string, record_type string, refers_to bigint, "
-                               "payload binary"))
+                               "refers_to_record string, payload binary"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages with equal payloads stored once, and list the records read back."""
     path = fresh_path(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), path)
-    return read_archives(spark, path, with_payload=False).drop("payload", "url")
+    return read_archives(spark, path, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

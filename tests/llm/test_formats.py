@@ -67,6 +67,27 @@ def test_archives_store_equal_payloads_once(spark):
         assert found[page].payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def test_every_record_has_its_own_id(spark):
+    """Pages without an id, repeated rows, a page id with two payloads, and a column that clashes."""
+    pages = [(None, "a"), (None, "a"), (1, "a"), (2, "a"), (2, "b"), (3, "b"), (3, "b"), (4, "c"), (4, "c"), (5, "c")]
+    pages = spark.createDataFrame(pages, "page_id bigint, html string").selectExpr("*", "'u' AS url", "1 AS digest", "2 AS block")
+    path = fresh_path(spark, "archives")
+    write_archives(pages, path)
+    found = read_archives(spark, path).collect()
+    ids = {r.record_id: r for r in found}
+    assert len(ids) == len(found) == 10
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to or 0) for r in found) == [
+        (0, "response", 0), (0, "response", 0), (1, "revisit", 2), (2, "response", 0), (2, "revisit", 3),
+        (3, "response", 0), (3, "response", 0), (4, "revisit", 5), (4, "revisit", 5), (5, "response", 0)]
+    for r in found:
+        if r.refers_to_record:
+            response = ids[r.refers_to_record]
+            assert (response.page_id, response.record_type, response.payload_digest) == (r.refers_to, "response", r.payload_digest)
+    assert sum(r.refers_to_record is not None for r in found) == 3
+    write_archives(pages.limit(0), fresh := fresh_path(spark, "archives"))
+    assert read_archives(spark, fresh).count() == 0
+
+
 def test_conversations_are_read_back(spark):
     said = r"</s>[INST] ok [/INST] <\s> [\\/INST]"
     turns = [(1, 1, "assistant", said), (1, 0, "user", said), (2, 0, "assistant", None), (3, 0, None, "x")]
