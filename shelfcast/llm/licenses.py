@@ -40,6 +40,9 @@ _GNU = (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "
 _CC = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+_TITLES = (("MIT", "MIT License"), ("ISC", "ISC License"), ("Apache-2.0", "Apache License 2.0"),
+           ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"),
+           ("MPL-2.0", "Mozilla Public License 2.0"), ("Artistic-2.0", "Artistic License 2.0"))
 _BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:")
 _BSD_TWO = (f"{_BSD} 1. Redistributions of source code must retain the above copyright notice, this list of "
@@ -64,6 +67,11 @@ NOTICES = (
     *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short, _ in _CC),
     *((f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {long} 4.0 International License.")
       for short, long in _CC),
+    *((name, f"licensed under the GNU {kind} Public License v{float(version)}") for name, kind, version in _GNU),
+    *((f"CC-{short}-3.0", f"Licensed under CC {short} 3.0.") for short, _ in _CC),
+    *((f"CC-{short}-3.0", f"This work is licensed under a Creative Commons {long} 3.0 Unported License.")
+      for short, long in _CC),
+    *((name, f"is licensed under the {title}") for name, title in _TITLES),
     ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
     ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
     ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and "
@@ -95,6 +103,12 @@ NOTICES = (
                 "License v1.0 which accompanies this distribution, and is available at"),
     ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
                 "License 2.0 which is available at"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+             "be held liable for any damages arising from the use of this software."),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    ("Artistic-2.0", "under the terms of the Artistic License 2.0"),
+    *((f"GFDL-{version}", "Permission is granted to copy, distribute and/or modify this document under the terms of the "
+                          f"GNU Free Documentation License, Version {version}") for version in ("1.2", "1.3")),
 )
 
 
