@@ -24,6 +24,7 @@ from shelfcast.plans import model_checks as checks
 from shelfcast.plans import panel as pn
 from shelfcast.plans import reports
 from shelfcast.plans.group_history import group_history_features as group_history
+from shelfcast.plans.model_choice import choose_model, stored_model
 from shelfcast.plans.export import (MATRIX_TYPES, SCORING_TYPES, build_matrices, export_matrices,
                                     reload_matrices, stage_counts, write_matrix)
 from shelfcast.session import fresh_path, shuffle_partitions, write_bucketed, write_table
@@ -509,6 +510,17 @@ def predictor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.predictor_importance(m["train"], m["validation"])
 
 
+def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model setting: its errors on later months and whether it was chosen.
+
+    The chosen model is stored, read back and used to write a forecast per request id.
+    """
+    m = _stored_matrices(spark, data_dir)
+    report, path = choose_model(m["train"], m["validation"])
+    write_table(fc.forecast(stored_model(path), m["scoring"]), "chosen_model_forecast")
+    return report
+
+
 def predictor_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per predictor: how far its values at scoring time lie from those that the forecaster learned from."""
     m = _stored_matrices(spark, data_dir)
