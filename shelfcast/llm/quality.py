@@ -146,8 +146,9 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     def quantile(column: Column | str, q: float) -> Column:
         return F.percentile_approx(column, q)
 
-    middle = vectors.groupBy("pool").agg(*(quantile(v, 0.5).alias(f"m{i}") for i, v in enumerate(VECTOR)))
-    spread = write_table(vectors.join(middle, "pool").groupBy("pool").agg(
+    middle = write_table(vectors.groupBy("pool").agg(
+        *(quantile(v, 0.5).alias(f"m{i}") for i, v in enumerate(VECTOR))), "text-centres")
+    spread = write_table(vectors.join(broadcast_if_within(middle), "pool").groupBy("pool").agg(
         *(F.first(f"m{i}").alias(f"m{i}") for i in range(len(VECTOR))),
         *((quantile(F.abs(F.col(v) - F.col(f"m{i}")), 0.5) * 1.4826 + LEAST_SPREAD[i]).alias(f"s{i}")
           for i, v in enumerate(VECTOR))), "text-medians")
