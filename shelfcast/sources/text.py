@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false"}
+# A compressed file is read by a single task, so its rows are bounded.
+WRITE_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "1000000"}
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -32,8 +34,8 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as header-row CSV (no row-index column) to a new folder."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as header-row CSV (no row-index column) to a new folder, compressed with gzip."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, **WRITE_OPTIONS).csv(path)
 
 
 def cast_columns(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:

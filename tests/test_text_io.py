@@ -1,5 +1,6 @@
 """Header-row text files keep values intact whatever the column order."""
 
+import glob
 import tempfile
 
 from shelfcast.sources.text import read_inferred_csv, read_typed_csv, write_csv
@@ -27,3 +28,11 @@ def test_round_trip_with_inferred_types(spark):
     back = read_inferred_csv(spark, f"{folder}/out")
     assert sorted(tuple(r) for r in back.select("k", "v", "s").collect()) == [
         (1, 2.0, "a,b"), (2, 2.5, 'say "hi"')]
+
+
+def test_written_files_are_compressed_and_bounded(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    write_csv(spark.range(1_000_001).coalesce(1), f"{folder}/long")
+    files = glob.glob(f"{folder}/long/part-*")
+    assert len(files) == 2 and all(f.endswith(".csv.gz") for f in files)
+    assert read_typed_csv(spark, f"{folder}/long", {"id": "bigint"}).distinct().count() == 1_000_001
