@@ -82,3 +82,12 @@ def trend(value: str | Column, lag_cols: Iterable[str | Column]) -> Column:
 def in_range(c: str | Column, low: int, high: int) -> Column:
     """Inclusive range test."""
     return _col(c).between(low, high)
+
+
+def rounded(value: str | Column, digits: int, shift: float = 0.0) -> Column:
+    """The double ``value + shift`` rounded to ``digits``; a shift too small to matter for a whole number.
+
+    Rounding a double is slow, and whole numbers, which most monthly figures are, stay as they are.
+    """
+    v = _col(value)
+    return F.when(F.rint(v) == v, v).otherwise(F.round(v + shift if shift else v, digits))

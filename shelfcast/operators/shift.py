@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import rounded
 from shelfcast.operators.lookups import broadcast_if_within
 from shelfcast.session import write_table
 
@@ -24,15 +25,14 @@ def distribution_shift(first: DataFrame, second: DataFrame, cols: Sequence[str])
     whose totals are added up first, so that no task needs all values of a column.
     """
     def long(df: DataFrame, side: int) -> DataFrame:
-        value = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
-                                    for c in cols]))
-        return df.select(value.alias("v")).select("v.*", F.lit(side).alias("side"))
+        values = F.array(*[F.col(c).cast("double") for c in cols])
+        return df.select(F.posexplode(values).alias("column", "value"), F.lit(side).alias("side"))
 
     def of_side(side: int) -> Column:
         return F.when(F.col("side") == side, F.col("value"))
 
     values = long(first, 0).unionByName(long(second, 1))
-    counted = values.groupBy("column", F.round(F.col("value") + EDGE_SHIFT, DIGITS).alias("at")).agg(*[
+    counted = values.groupBy("column", rounded("value", DIGITS, EDGE_SHIFT).alias("at")).agg(*[
         f(of_side(side)).alias(f"{name}_{side}") for side in (0, 1) for f, name in ((F.count, "n"), (F.sum, "sum"))])
     ordered = write_table(counted.repartitionByRange("column", "at").withColumn("part", F.spark_partition_id()),
                           "counted-values")
@@ -53,4 +53,5 @@ def distribution_shift(first: DataFrame, second: DataFrame, cols: Sequence[str])
     return gaps.groupBy("column").agg(
         F.max("gap").alias("distance"),
         *[F.try_divide(F.sum(f"sum_{s}"), F.sum(f"n_{s}")).alias(f"{name}_mean")
-          for s, name in ((0, "first"), (1, "second"))])
+          for s, name in ((0, "first"), (1, "second"))]
+    ).withColumn("column", F.array(*map(F.lit, cols))[F.col("column")])

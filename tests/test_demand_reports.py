@@ -5,7 +5,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import rounded
 from shelfcast.operators.shift import distribution_shift
 from shelfcast.plans import reports
 from shelfcast.plans.group_history import group_history_features
@@ -118,3 +120,9 @@ def test_distribution_shift_equals_a_plain_comparison(spark):
                                pytest.approx(sum(ys) / len(ys), abs=1e-6))
     swapped = distribution_shift(two, one.unionByName(one), cols).collect()
     assert {r["column"]: r.distance for r in swapped} == {c: pytest.approx(v[0]) for c, v in found.items()}
+
+
+def test_whole_numbers_are_not_rounded_again(spark):
+    values = [0.0, -3.0, 1e300, 2.5, 0.1 + 0.2, 1234.5678915, -0.0000004, float("nan"), float("inf"), None]
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    assert rows.where(~rounded("v", 6).eqNullSafe(F.round("v", 6))).isEmpty()
