@@ -58,15 +58,18 @@ def attach_target_means(rows: DataFrame, is_fit: Column, label: str,
     Encodings whose key contains ``partition_key`` are window averages over the
     key of the fitting rows' labels: with the data partitioned by that key they
     need no join and no shuffle, and each window holds one item's rows only.
+    The longest key comes first and begins with ``partition_key``, so the rows
+    are sorted once for all of them.
     The others are keyed by small dimensions (shop, year, month); their
     aggregates are broadcast once their size has been checked.
     """
     fit_label = F.when(is_fit, F.col(label))
     out = rows
-    for enc, keys in encodings.items():
+    for enc, keys in sorted(encodings.items(), key=lambda e: -len(e[1])):
         if partition_key in keys:
-            out = out.withColumn(enc, F.avg(fit_label).over(Window.partitionBy(*keys)))
+            others = [k for k in keys if k != partition_key]
+            out = out.withColumn(enc, F.avg(fit_label).over(Window.partitionBy(partition_key, *others)))
         else:
             means = rows.where(is_fit).groupBy(*keys).agg(F.avg(label).alias(enc))
             out = out.join(broadcast_if_within(means), list(keys), "left")
-    return out
+    return out.select(*rows.columns, *encodings)

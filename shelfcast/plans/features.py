@@ -26,10 +26,11 @@ UNITS = "item_cnt"
 PRICE = "item_price"
 LABEL = "item_cnt_month"
 LABEL_BLOCK = "label_block"
-PAIR_KEYS = ("shop_id", "item_id")
+# Keys of the series begin with the item, so that one sort of the rows serves the item's price range too.
+PAIR_KEYS = ("item_id", "shop_id")
 # Zero-filled months carry category 0, so a pair's selling and empty months
 # form separate series under these keys.
-SERIES_KEYS = ("shop_id", "item_category_id", "item_id")
+SERIES_KEYS = ("item_id", "shop_id", "item_category_id")
 
 PRICE_FEATURES = ["item_price_unit", "hist_min_item_price", "hist_max_item_price",
                   "price_increase", "price_decrease"]

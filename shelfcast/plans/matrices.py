@@ -118,7 +118,7 @@ def validation_matrix(history: DataFrame) -> DataFrame:
 
 def latest_history(history: DataFrame) -> DataFrame:
     """Each pair's most recent labelled training or validation row."""
-    return latest_per_key(history, ["shop_id", "item_id"], BLOCK)
+    return latest_per_key(history, ["item_id", "shop_id"], BLOCK)
 
 
 def latest_pairs(features: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:

@@ -1,7 +1,9 @@
 """The physical plans have the shape the design relies on."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.operators.encoding import attach_target_means
 from shelfcast.plans import features as feat
 from shelfcast.plans import matrices as mx
 from shelfcast.plans import panel as pn
@@ -97,3 +99,21 @@ def test_item_restriction_joins_the_aggregate_not_the_raw_records(tables):
                            if "HashAggregate(keys=[date_block_num" in line)
     # Parents print above their children: the item filter sits above the aggregate.
     assert semi < final_aggregate, "\n".join(lines)
+
+
+def _sorts(df) -> int:
+    return plan_text(df).count("Sort [")
+
+
+def test_rows_are_sorted_once_for_the_label_and_the_price_range(spark):
+    panel = spark.createDataFrame([], ", ".join(f"{c} bigint" for c in pn.PANEL_COLUMNS)).repartition(2, "item_id")
+    labelled = feat.label_next_month(panel)
+    assert _sorts(feat.add_price_features(labelled)) == _sorts(labelled) == 1
+
+
+def test_rows_are_sorted_once_for_the_encodings_by_item_and_pair(spark):
+    rows = spark.createDataFrame([], "shop_id bigint, item_id bigint, units bigint").repartition(2, "item_id")
+    keys = {"item_mean": ("item_id",), "pair_mean": ("shop_id", "item_id")}
+    encoded = attach_target_means(rows, F.lit(True), "units", keys)
+    assert encoded.columns == ["shop_id", "item_id", "units", "item_mean", "pair_mean"]
+    assert _sorts(encoded) == 1
