@@ -11,7 +11,7 @@ from functools import cache
 
 import numpy as np
 
-from shelfcast.llm.tokens import END_ID
+from shelfcast.llm.tokens import END_ID, byte_letters
 
 VOCABULARY = "byte_bpe_50k.json"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -22,13 +22,6 @@ def byte_vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def _byte_letters() -> dict[str, int]:
-    """The byte behind each letter in the vocabulary: printable bytes stand for themselves, others follow 255."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 @cache
 def byte_encoder(path: str):
     """This process's encoder for a vocabulary file.
@@ -40,7 +33,7 @@ def byte_encoder(path: str):
     with open(path, encoding="utf-8") as file:
         stored = json.load(file)
     special = {t["content"] for t in stored["added_tokens"]}
-    letters = _byte_letters()
+    letters = byte_letters()
     ranks = {bytes(map(letters.__getitem__, token)): number
              for token, number in stored["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})

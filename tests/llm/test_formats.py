@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from shelfcast.llm.chat import conversation_digests
 from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.token_files import read_token_files, token_positions, write_token_files
-from shelfcast.llm.tokens import vocabulary_path
+from shelfcast.llm.tokens import WordEncoder, vocabulary_path
 from shelfcast.llm.warc import read_archives, write_archives
 from shelfcast.session import fresh_path
 
@@ -39,6 +39,17 @@ def test_token_files_hold_all_ids_in_order(spark):
     assert [r.doc_id for r in read_token_files(spark, path, 3, 5).orderBy("doc_id").collect()] == [3, 5]
 
 
+def test_each_different_word_is_encoded_once_for_all_texts_taken_together(monkeypatch):
+    words = WordEncoder(vocabulary_path())
+    encoded, encode = [], words._encode
+    monkeypatch.setattr(words, "_encode", lambda word: encoded.append(word) or encode(word))
+    texts = ["Brühl### brühl zyxwv", "zyxwv zyxwv", None, "", "it's <|endoftext|>$$$ O'Neil**"]
+    found = [ids.tolist() for ids in words.encode_documents(texts)]
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    assert found == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+    assert encoded.count("zyxwv") == 1
+
+
 def test_packed_pieces_fill_sequences_without_gaps(spark):
     docs = spark.createDataFrame(list(TEXTS.items()), "doc_id bigint, text string")
     rows, ids = pack_documents(docs, vocabulary_path(), 512).collect(), expected_ids()
