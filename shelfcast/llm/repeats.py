@@ -20,7 +20,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -188,6 +188,19 @@ def _repeats_by_digest(runs: DataFrame, length: int) -> DataFrame:
             .select("key", "digest", "low", (F.col("low") + 1).alias("high")))
 
 
+def _joined_stretches(found: DataFrame) -> DataFrame:
+    """(key, digest, inside): one row per run, with its stretches (low, high) in order and adjoining ones joined.
+
+    A run that many texts hold thus meets one row, however many of its strings repeat.
+    """
+    before = Window.partitionBy("key", "digest").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("key", "digest").orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
+    new = F.coalesce((F.col("low") > F.max("high").over(before)).cast("int"), F.lit(1))
+    return (found.withColumn("new", new).withColumn("stretch", F.sum("new").over(so_far))
+            .groupBy("key", "digest", "stretch").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+            .groupBy("key", "digest").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("inside")))
+
+
 def words_as_letters(texts: DataFrame) -> DataFrame:
     """The same texts with ``LETTERS`` ASCII characters for each word, 42 bits of its hash."""
 
@@ -223,10 +236,11 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     cut = write_table(_run_texts(texts, chosen, length), "run-texts")
     found = (_repeats_by_suffix_array(cut.where("not spread"), length)
              .unionByName(_repeats_by_digest(cut.where("spread"), length)))
-    return (shared.join(write_table(found, "repeats"), ["key", "digest"])
-            .groupBy("doc_id", "version").agg(F.collect_set(F.struct(
-                (F.col("begin") + F.col("low")).alias("low"),
-                (F.col("begin") + F.col("high")).alias("high"))).alias("spans")))
+    inside = write_table(_joined_stretches(found), "repeats")
+    moved = F.transform("inside", lambda at: F.struct(
+        (F.col("begin") + at["low"]).alias("low"), (F.col("begin") + at["high"]).alias("high")))
+    return (shared.join(inside, ["key", "digest"]).select("doc_id", "version", moved.alias("spans"))
+            .groupBy("doc_id", "version").agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans")))
 
 
 def covered_stretches(low: np.ndarray, high: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -166,6 +166,13 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, bytes_per_array
                   for r in rows) == brute_removal(texts, 100)
 
 
+def test_a_run_has_one_row_however_many_of_its_strings_repeat(spark):
+    found = [(1, 7, low, low + 1) for low in (3, 0, 1, 2, 9)] + [(1, 8, 4, 6), (2, 7, 0, 5), (2, 7, 1, 3), (2, 7, 4, 8)]
+    rows = repeats._joined_stretches(spark.createDataFrame(found, "key long, digest long, low long, high long")).collect()
+    assert sorted((r.key, r.digest, [tuple(x) for x in r.inside]) for r in rows) == [
+        (1, 7, [(0, 4), (9, 10)]), (1, 8, [(4, 6)]), (2, 7, [(0, 8)])]
+
+
 def test_texts_that_mirror_each_other_are_no_repeats(spark):
     """A sequence that never repeats itself thrice, and the one with its letters exchanged."""
     letters = ["ab"[bin(i).count("1") % 2] for i in range(1024)]
