@@ -261,12 +261,22 @@ def _word_stretches(text: bytes, low: np.ndarray, high: np.ndarray, words: int)
     return begins[first], ends[last - 1]
 
 
+def _without(text: bytes, found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[bytes, int]:
+    """``text`` without the (begin, end) stretches in ``found``, and the number of cuts."""
+    if not found:
+        return text, 0
+    begin, end = covered_stretches(*map(np.concatenate, zip(*found, strict=True)), 1)
+    return b"".join(text[a:b] for a, b in zip(
+        [0, *end.tolist()], [*begin.tolist(), len(text)], strict=True)), len(begin)
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
-    """(row, kept, n_bytes, n_removed, n_spans): ``row`` has the columns of ``docs`` but the text, and
+    """(row, kept, rest, n_bytes, n_removed, n_spans): ``row`` has the columns of ``docs`` but the text, and
     ``kept`` is what stays of that, as bytes.
 
-    With ``words``, repeated passages of so many words go as well, however short.  A null id is taken as 0,
-    for equal texts have equal spans.
+    ``rest`` is what stays if repeated passages of ``words`` words go as well, however short; without
+    ``words`` it is null.  The numbers are those of ``kept``.  A null id is taken as 0, for equal texts have
+    equal spans.
     """
     texts = identified(docs).fillna(0, "doc_id")
     spans = repeated_spans(texts, length).withColumnRenamed("spans", "_spans")
@@ -283,29 +293,28 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = No
             rows = []
             for row in range(batch.num_rows):
                 text, found = batch.column(1)[row].as_py(), []
-                for spans, of_words in ((batch.column(2)[row], False), (batch.column(3)[row], True)):
-                    if spans.is_valid:
-                        low, high = (spans.values.field(k).to_numpy() for k in ("low", "high"))
-                        found.append(_word_stretches(text, low, high, words) if of_words
-                                     else covered_stretches(low, high, length))
-                kept, begin, end = text, (), ()
-                if found:
-                    begin, end = covered_stretches(*map(np.concatenate, zip(*found, strict=True)), 1)
-                    kept = b"".join(text[a:b] for a, b in zip(
-                        [0, *end.tolist()], [*begin.tolist(), len(text)], strict=True))
-                rows.append((kept, len(text), len(text) - len(kept), len(begin)))
+                spans, letters = ((x.values.field("low").to_numpy(), x.values.field("high").to_numpy())
+                                  if x.is_valid else None for x in (batch.column(2)[row], batch.column(3)[row]))
+                if spans:
+                    found.append(covered_stretches(*spans, length))
+                kept, cuts = _without(text, found)
+                rest = kept if words else None
+                if letters:
+                    rest, _ = _without(text, [*found, _word_stretches(text, *letters, words)])
+                rows.append((kept, rest, len(text), len(text) - len(kept), cuts))
             if rows:
-                kept, *numbers = zip(*rows, strict=True)
+                kept, rest, *numbers = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in numbers)],
-                    ["row", "kept", "n_bytes", "n_removed", "n_spans"])
+                    [batch.column(0), pa.array(kept, pa.binary()), pa.array(rest, pa.binary()),
+                     *(pa.array(x, pa.int64()) for x in numbers)],
+                    ["row", "kept", "rest", "n_bytes", "n_removed", "n_spans"])
 
     rows = (docs.join(spans, (F.coalesce(docs["doc_id"].cast("bigint"), F.lit(0)) == spans["_id"])
                       & (F.xxhash64(text) == spans["_version"]), "left")
             .select(F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row"),
                     text.cast("binary").alias("text"), "_spans", "_letters"))
     return rows.mapInArrow(remove, T.StructType([
-        rows.schema["row"], T.StructField("kept", T.BinaryType()),
+        rows.schema["row"], T.StructField("kept", T.BinaryType()), T.StructField("rest", T.BinaryType()),
         *(T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans"))]))
 
 
@@ -315,13 +324,17 @@ def without_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
 
     A character that a cut leaves incomplete becomes a replacement character.
     """
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    text = F.make_valid_utf8(F.coalesce("rest", "kept").cast("string"))
     new = {"text": text, "n_chars": F.char_length(text).cast("bigint")}
     return remove_repeats(docs, words=words).select(*(
         new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats elsewhere in 400 bytes or more, and a digest of the rest."""
-    return remove_repeats(documents(spark, data_dir).select("doc_id", "text")).select(
-        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """How much of each document repeats elsewhere in 400 bytes or more, and a digest of the rest.
+
+    ``text`` is what stays once shorter passages of over 50 words that occur more than once are cut too.
+    """
+    return remove_repeats(documents(spark, data_dir).select("doc_id", "text"), words=51).select(
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("rest").cast("string")).alias("text"))

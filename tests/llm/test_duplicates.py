@@ -191,6 +191,19 @@ def test_long_texts_leave_little_memory_behind():
     assert sum(x.nbytes for x in shingles._known_powers()) < 5_000_000
 
 
+def test_short_passages_of_many_words_leave_the_text_but_not_the_numbers(spark, tmp_path):
+    rng = random.Random(4)
+    short, long = (" ".join(rng.choice(["of", "a", "to", "in", "we", "it"]) for _ in range(n)) for n in (60, 250))
+    texts = {1: f"one {short} two", 2: f"three {short}", 3: f"four {long}", 4: f"{long} five", 5: "a b c", 6: None}
+    table(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in repeats.texts_without_repeats(spark, str(tmp_path)).collect()}
+    assert len(short) < 400 < len(long)
+    assert {k: r.text.split() for k, r in rows.items()} == {
+        1: ["one", "two"], 2: ["three"], 3: ["four"], 4: ["five"], 5: ["a", "b", "c"], 6: []}
+    assert sorted((k, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for k, r in rows.items()) == brute_removal(
+        list(texts.items()), 400)
+
+
 def test_texts_without_repeats_keep_their_columns(spark):
     docs = table(spark, [(1, "x" * 500), (2, None), (3, "kept")]).withColumnRenamed("key", "a key, with: marks")
     out = repeats.without_repeats(docs)
