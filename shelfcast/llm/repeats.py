@@ -17,6 +17,7 @@ copies of each other.  An empty table gives no rows.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ SUBSTRING = 64
 LONGEST_RUN = 1024
 BYTES_PER_ARRAY = 1 << 20
 LETTERS = 6
+ROWS_AT_ONCE = 500
 
 
 def keyed_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.ndarray]:
@@ -81,6 +83,11 @@ def keyed_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.nd
     return [text, keys[begin].view("i8"), digest.view("i8"), begin - offsets[text], end - offsets[text], places]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time, for steps that copy them."""
+    return (batch.slice(first, rows) for batch in batches for first in range(0, batch.num_rows, rows))
+
+
 def text_runs(texts: DataFrame, length: int) -> DataFrame:
     names = ["doc_id", "version", "key", "digest", "begin", "end", "places"]
 
@@ -150,16 +157,16 @@ def _repeats_by_suffix_array(runs: DataFrame, length: int) -> DataFrame:
 
     def sort(batches):
         held, size, before = [], 0, None
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if row[:2] == before:
-                    continue
-                if size >= BYTES_PER_ARRAY and row[0] != before[0]:
-                    yield compare(held)
-                    held, size = [], 0
-                before, twice = row[:2], min(row[3], 2)
-                held += [(*row[:3], row[4])] * twice
-                size += len(row[4]) * twice
+        for row in (row for part in small_batches(batches) for row in zip(
+                *(c.to_pylist() for c in part.columns), strict=True)):
+            if row[:2] == before:
+                continue
+            if size >= BYTES_PER_ARRAY and row[0] != before[0]:
+                yield compare(held)
+                held, size = [], 0
+            before, twice = row[:2], min(row[3], 2)
+            held += [(*row[:3], row[4])] * twice
+            size += len(row[4]) * twice
         if held:
             yield compare(held)
 
@@ -281,7 +288,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = No
     texts = identified(docs).fillna(0, "doc_id")
     spans = repeated_spans(texts, length).withColumnRenamed("spans", "_spans")
     if words:
-        spans = spans.join(repeated_spans(words_as_letters(texts), words * LETTERS)
+        # Stored first: in one stage with the search, each task would need a second Python process.
+        letters = write_table(words_as_letters(texts), "words-as-letters")
+        spans = spans.join(repeated_spans(letters, words * LETTERS)
                            .withColumnRenamed("spans", "_letters"), ["doc_id", "version"], "full")
     else:
         spans = spans.withColumn("_letters", F.lit(None).cast(spans.schema["_spans"].dataType))
@@ -289,7 +298,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = No
     text = F.coalesce("text", F.lit(""))
 
     def remove(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for row in range(batch.num_rows):
                 text, found = batch.column(1)[row].as_py(), []

@@ -204,6 +204,14 @@ def test_short_passages_of_many_words_leave_the_text_but_not_the_numbers(spark,
         list(texts.items()), 400)
 
 
+def test_words_are_coded_in_a_stage_of_their_own(spark, monkeypatch):
+    searched, search = [], repeats.repeated_spans
+    monkeypatch.setattr(repeats, "repeated_spans", lambda texts, length: searched.append(texts) or search(texts, length))
+    repeats.remove_repeats(table(spark, [(1, "one two three"), (2, "four")]), words=51)
+    plans = [texts._jdf.queryExecution().executedPlan().toString() for texts in searched]
+    assert len(plans) == 2 and not any("MapInArrow" in plan for plan in plans)
+
+
 def test_texts_without_repeats_keep_their_columns(spark):
     docs = table(spark, [(1, "x" * 500), (2, None), (3, "kept")]).withColumnRenamed("key", "a key, with: marks")
     out = repeats.without_repeats(docs)
