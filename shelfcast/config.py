@@ -26,7 +26,7 @@ class ForecastConfig:
     validation_blocks: tuple[int, int] = (28, 32)
     holdout_block: int = 33
     # Shuffle partitions of the item-keyed panel; None uses the session's
-    # spark.sql.shuffle.partitions.  Size it so one partition of the dense
+    # spark.sql.shuffle.partitions, or more for a large panel.  Size it so one partition of the dense
     # panel (34 x shops rows per item) fits an executor task comfortably.
     panel_partitions: int | None = None
 

@@ -2,10 +2,10 @@
 
 Every item row is joined to the shops, chunk by chunk, and expanded with the
 month counter.  The item keys come from the monthly
-aggregate after it has been hash-partitioned by item.  The dense rows are
-hash-partitioned by item once, right before the densifying aggregate, so that
-aggregate and every later window keyed by item (or by shop and item) share one
-exchange.
+aggregate after it has been hash-partitioned by item.  The pairs of shop
+and item are hash-partitioned by item once, before their months are filled in, so
+the far more numerous dense rows never cross the network, and every later window
+keyed by item (or by shop and item) uses the same partitions.
 """
 
 from __future__ import annotations
@@ -23,11 +23,10 @@ SHOP_CHUNKS = 16
 SHOPS_PER_CHUNK = 1000
 
 
-def key_grid(sparse_by_item: DataFrame, n_blocks: int, block: str = "date_block_num",
-             shop: str = "shop_id", item: str = "item_id",
-             max_broadcast_shops: int = MAX_BROADCAST_ROWS,
-             shops_per_chunk: int = SHOPS_PER_CHUNK) -> DataFrame:
-    """Every block 0..n_blocks-1 x every shop x every item of ``sparse_by_item``.
+def pair_grid(sparse_by_item: DataFrame, shop: str = "shop_id", item: str = "item_id",
+              max_broadcast_shops: int = MAX_BROADCAST_ROWS,
+              shops_per_chunk: int = SHOPS_PER_CHUNK) -> DataFrame:
+    """Every shop x every item of ``sparse_by_item``.
 
     Shops are spread over chunks, and every item meets every chunk.  Up to ``max_broadcast_shops`` shops
     are broadcast, in ``SHOP_CHUNKS`` chunks; with ``sparse_by_item`` hash-partitioned by ``item`` the grid
@@ -53,42 +52,46 @@ def key_grid(sparse_by_item: DataFrame, n_blocks: int, block: str = "date_block_
         pairs = (items.withColumn("part", F.pmod(F.xxhash64(item), F.lit(parts)).cast("int"))
                  .join(shops.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))),
                        ["chunk", "part"]))
-    return pairs.select(F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias(block), shop, item)
+    return pairs.select(shop, item)
+
 
+def key_grid(sparse_by_item: DataFrame, n_blocks: int, block: str = "date_block_num",
+             shop: str = "shop_id", item: str = "item_id",
+             max_broadcast_shops: int = MAX_BROADCAST_ROWS,
+             shops_per_chunk: int = SHOPS_PER_CHUNK) -> DataFrame:
+    """Every block 0..n_blocks-1 x every shop x every item of ``sparse_by_item``."""
+    pairs = pair_grid(sparse_by_item, shop, item, max_broadcast_shops, shops_per_chunk)
+    return pairs.select(F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias(block), shop, item)
 
-def densify(sparse_by_item: DataFrame, grid: DataFrame, keys: Sequence[str],
-            values: Sequence[str], partition_by: str | None = None,
-            partitions: int | None = None) -> DataFrame:
-    """Left-join ``sparse_by_item`` onto ``grid`` by ``keys`` and fill missing values with 0.
 
-    Written as a union followed by a sum per key: each key has one grid row of
-    zeros and at most one sparse row, so the sum is the sparse value or 0.
-    Every sparse key must lie inside the grid (build the grid from the same
-    rows and keep their blocks within its range).
+def densify_pairs(sparse_by_item: DataFrame, pairs: DataFrame, n_blocks: int, values: Sequence[str],
+                  partitions: int, block: str = "date_block_num", shop: str = "shop_id",
+                  item: str = "item_id") -> DataFrame:
+    """A row for every block 0..n_blocks-1 of each pair: the sum of its sparse rows there, or zeros.
 
-    A union does not report its inputs' partitioning to the planner, so with
-    ``partition_by`` the union is hash-partitioned by that key (one of
-    ``keys``) into ``partitions`` parts before the sum.  That single exchange
-    satisfies the sum and every later window or aggregate keyed by a set of
-    columns that contains the key; without it, the sum would shuffle on all
-    of ``keys`` and each later stage keyed by the item would shuffle again.
+    The blocks of all sparse rows lie in that range, and their pairs are among ``pairs``.  A pair gathers
+    its sparse rows, at most one per block, in a partition chosen by item, and its empty blocks are only
+    made there.
     """
     types = {v: sparse_by_item.schema[v].dataType for v in values}
-    zeros = grid.select(*keys, *[F.lit(0).cast(types[v]).alias(v) for v in values])
-    filled = sparse_by_item.select(*keys, *[F.coalesce(F.col(v), F.lit(0).cast(types[v])).alias(v)
-                                     for v in values])
-    rows = zeros.unionByName(filled)
-    if partition_by:
-        rows = rows.repartition(partitions, partition_by) if partitions else \
-            rows.repartition(partition_by)
-    return (rows
-            .groupBy(*keys)
-            .agg(*[F.sum(v).cast(types[v]).alias(v) for v in values]))
+    block_type = sparse_by_item.schema[block].dataType
+    zeros = [F.lit(0).cast(types[v]).alias(v) for v in values]
+    sums = sparse_by_item.groupBy(block, shop, item).agg(*[
+        F.sum(F.coalesce(F.col(v), F.lit(0).cast(types[v]))).cast(types[v]).alias(v) for v in values])
+    sold = sums.select(shop, item, F.struct(block, *values).alias("sold"))
+    gathered = (pairs.select(shop, item, F.lit(None).cast(sold.schema["sold"].dataType).alias("sold"))
+                .unionByName(sold).repartition(partitions, item)
+                .groupBy(shop, item).agg(F.collect_list("sold").alias("sold")))
+    every_block = F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast(f"array<{block_type.simpleString()}>")
+    empty = F.transform(F.array_except(every_block, F.col("sold")[block]),
+                        lambda at: F.struct(at.alias(block), *zeros))
+    return (gathered.select(shop, item, F.inline(F.concat("sold", empty)))
+            .select(block, shop, item, *values))
 
 
 def densify_by_join(sparse_by_item: DataFrame, grid: DataFrame, keys: Sequence[str],
                     values: Sequence[str]) -> DataFrame:
-    """The same result as :func:`densify`, written as a left join of the grid to the sparse rows.
+    """The same result as :func:`densify_pairs`, written as a left join of the grid to the sparse rows.
 
     Both inputs are hash-partitioned by the item into the same number of
     parts.  When the session allows joins co-partitioned on a subset of their

@@ -58,6 +58,7 @@ def store_stages(t: SalesTables, config: ForecastConfig = DEFAULT) -> StoredStag
     a shuffle: the grid, the item price range, every series window and the
     item and pair encodings are partition-local.
     """
+    config = pn.sized_for(t.requests, config)
     monthly = store_by_item(pn.monthly_sales(t.sales, t.items, t.requests), "monthly_sales",
                             config)
     panel = store_by_item(pn.build_panel(monthly, config), "monthly_panel", config)
@@ -66,9 +67,13 @@ def store_stages(t: SalesTables, config: ForecastConfig = DEFAULT) -> StoredStag
     return StoredStages(monthly, panel, features, history)
 
 
+def with_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    return df.select([F.col(c).cast(t).alias(c) for c, t in types.items()])
+
+
 def store_matrix(df: DataFrame, name: str, types: dict[str, str]) -> DataFrame:
     """Compute a matrix once into a stored table with ``types``."""
-    return write_table(df.select([F.col(c).cast(t).alias(c) for c, t in types.items()]), name)
+    return write_table(with_types(df, types), name)
 
 
 def write_matrix(df: DataFrame, name: str, types: dict[str, str]) -> DataFrame:
@@ -87,25 +92,31 @@ def read_matrix(spark: SparkSession, path: str, types: dict[str, str]) -> DataFr
     return read_typed_csv(spark, path, types)
 
 
-def build_matrices(t: SalesTables, config: ForecastConfig = DEFAULT) -> dict[str, DataFrame]:
-    """The ``train``, ``validation`` and ``scoring`` matrices as stored tables."""
+def _matrices(t: SalesTables, config: ForecastConfig) -> dict[str, DataFrame]:
+    """The three matrices, each to be computed from stored stages."""
     stages = store_stages(t, config)
     frame = write_table(mx.scoring_frame(t.requests, stages.latest(), config), "scoring_frame")
     return {
-        "train": store_matrix(mx.training_matrix(stages.history), "training_matrix", MATRIX_TYPES),
-        "validation": store_matrix(mx.validation_matrix(stages.history), "validation_matrix", MATRIX_TYPES),
-        "scoring": store_matrix(mx.scoring_matrix(frame), "scoring_matrix", SCORING_TYPES),
+        "train": with_types(mx.training_matrix(stages.history), MATRIX_TYPES),
+        "validation": with_types(mx.validation_matrix(stages.history), MATRIX_TYPES),
+        "scoring": with_types(mx.scoring_matrix(frame), SCORING_TYPES),
     }
 
 
+def build_matrices(t: SalesTables, config: ForecastConfig = DEFAULT) -> dict[str, DataFrame]:
+    """The ``train``, ``validation`` and ``scoring`` matrices as stored tables."""
+    return {name: write_table(matrix, f"{name}_matrix") for name, matrix in _matrices(t, config).items()}
+
+
 def export_matrices(t: SalesTables, config: ForecastConfig = DEFAULT) -> dict[str, str]:
     """Write the three matrices as header-row files; return the path of each.
 
     The scoring file holds one row per request id; training and validation
-    files keep the month and the label beside the 27 predictors.
+    files keep the month and the label beside the 27 predictors.  The files are
+    written straight from the stored stages, without a copy in between.
     """
     paths = {}
-    for name, matrix in build_matrices(t, config).items():
+    for name, matrix in _matrices(t, config).items():
         paths[name] = fresh_path(matrix.sparkSession, f"{name}_matrix_csv")
         write_csv(matrix, paths[name])
     return paths

@@ -14,9 +14,9 @@ Plan shape (one lazy DataFrame):
    zero-fill it.  When the session allows co-partitioning on a subset of the
    join keys (``spark.sql.requireAllClusterKeysForCoPartition=false``), this is
    a left join of grid and sparse rows inside the item partitions, and the
-   dense rows never cross the network.  Otherwise the union of grid and sparse
-   rows is hash-partitioned by item once, and that one exchange serves the sum
-   per key and every later window keyed by item or by shop and item;
+   dense rows never cross the network.  Otherwise the pairs of shop and item
+   and the sparse rows are hash-partitioned by item once, and the empty months are
+   made after that, in the partitions that every later window uses;
 6. add the calendar fields.
 
 The category is a function of the item (catalog ids are unique), so grouping by
@@ -26,12 +26,14 @@ The category is a function of the item (catalog ids are unique), so grouping by
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT, ForecastConfig
 from shelfcast.functions.columns import add_calendar
-from shelfcast.operators.grid import densify, densify_by_join, key_grid
+from shelfcast.operators.grid import densify_by_join, densify_pairs, key_grid, pair_grid
 from shelfcast.operators.lookups import restrict_to_requests
 from shelfcast.session import shuffle_partitions
 
@@ -43,6 +45,7 @@ MONTHLY_COLUMNS = MONTHLY_KEYS + MONTHLY_VALUES
 PANEL_KEYS = ["date_block_num", "shop_id", "item_id"]
 PANEL_VALUES = ["item_category_id"] + MONTHLY_VALUES
 PANEL_COLUMNS = PANEL_KEYS + PANEL_VALUES + ["year", "month"]
+PARTITION_ROWS = 1_000_000
 
 
 def requested_sales(sales: DataFrame, items: DataFrame, requests: DataFrame) -> DataFrame:
@@ -98,6 +101,19 @@ def monthly_by_item(monthly: DataFrame, config: ForecastConfig = DEFAULT) -> Dat
     return monthly.repartition(n, "item_id")
 
 
+def sized_for(requests: DataFrame, config: ForecastConfig, rows: int = PARTITION_ROWS) -> ForecastConfig:
+    """``config`` with enough panel partitions to hold about ``rows`` dense rows each, at least the session's number.
+
+    Every requested shop may meet every requested item, so the panel can grow faster than the sales.  A
+    partition that is sorted in memory leaves nothing on disk.  A number set in ``config`` stays.
+    """
+    if config.panel_partitions:
+        return config
+    shops, items = requests.agg(F.count_distinct("shop_id"), F.count_distinct("item_id")).first()
+    return replace(config, panel_partitions=max(shuffle_partitions(requests.sparkSession),
+                                                -(-config.n_blocks * shops * items // rows)))
+
+
 def panel_key_grid(monthly: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Every month x every shop x every item of the monthly aggregate."""
     by_item = monthly_by_item(monthly, config)
@@ -122,13 +138,12 @@ def build_panel(monthly: DataFrame, config: ForecastConfig = DEFAULT) -> DataFra
     """
     spark = monthly.sparkSession
     by_item = monthly_by_item(monthly, config)
-    grid = key_grid(by_item, config.n_blocks)
-    by_item = by_item.where(F.col("date_block_num").between(0, config.last_block))
+    within = by_item.where(F.col("date_block_num").between(0, config.last_block))
     if co_partitioned_by_item(spark):
-        dense = densify_by_join(by_item, grid, PANEL_KEYS, PANEL_VALUES)
+        dense = densify_by_join(within, key_grid(by_item, config.n_blocks), PANEL_KEYS, PANEL_VALUES)
     else:
-        dense = densify(by_item, grid, PANEL_KEYS, PANEL_VALUES, partition_by="item_id",
-                        partitions=shuffle_partitions(spark, config.panel_partitions))
+        dense = densify_pairs(within, pair_grid(by_item), config.n_blocks, PANEL_VALUES,
+                              shuffle_partitions(spark, config.panel_partitions))
     return add_calendar(dense, "date_block_num", config.base_year).select(*PANEL_COLUMNS)
 
 

@@ -1,12 +1,18 @@
 """The physical plans have the shape the design relies on."""
 
+import glob
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.config import DEFAULT
 from shelfcast.operators.encoding import attach_target_means
 from shelfcast.plans import features as feat
 from shelfcast.plans import matrices as mx
 from shelfcast.plans import panel as pn
+from shelfcast.plans.export import export_matrices
+from shelfcast.session import work_dir
 from shelfcast.sources.tables import load_tables
 
 
@@ -78,6 +84,28 @@ def test_co_partitioned_panel_never_shuffles_the_dense_rows(tables):
     assert "Exchange hashpartitioning" not in text
 
 
+def test_empty_months_are_made_after_the_exchange(tables):
+    _, text = _features_from_stored_aggregate(tables, "true")
+    lines = text.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    # Parents print above their children.
+    assert any("Generate inline" in line for line in lines[:exchange])
+    assert not any("date_block_num" in line for line in lines[exchange:] if "Generate explode" in line)
+
+
+def test_large_panels_get_more_partitions(spark):
+    requests = spark.range(12).select((F.col("id") % 3).alias("shop_id"), (F.col("id") % 4).alias("item_id"))
+    sizes = [pn.sized_for(requests, config, rows).panel_partitions for config, rows in (
+        (DEFAULT, 10), (DEFAULT, 1000), (replace(DEFAULT, panel_partitions=2), 10))]
+    assert sizes == [41, int(spark.conf.get("spark.sql.shuffle.partitions")), 2]
+
+
+def test_matrix_files_are_written_without_a_stored_copy(tables):
+    before = set(glob.glob(work_dir(tables.sales.sparkSession).removeprefix("file:") + "/*_matrix-*"))
+    assert len(export_matrices(tables)) == 3
+    assert before == set(glob.glob(work_dir(tables.sales.sparkSession).removeprefix("file:") + "/*_matrix-*"))
+
+
 def test_both_zero_fill_plans_give_the_same_features(tables):
     by_union, _ = _features_from_stored_aggregate(tables, "true")
     by_join, _ = _features_from_stored_aggregate(tables, "false")
